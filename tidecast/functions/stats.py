@@ -6,18 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def adjusted_skewness(x: Column) -> Column:
+def adjusted_skewness(x: Column, window=None) -> Column:
     """Bias-adjusted sample skewness (NULLs skipped).
 
     ``g1 * sqrt(n(n-1)) / (n-2)`` with ``g1 = m3 / m2^1.5`` from population
     moments; NULL with fewer than 3 values, 0 when every value is equal.
-    Spark's ``skewness`` is ``g1`` and is NULL for a constant column.
+    Spark's ``skewness`` is ``g1`` and is NULL for a constant column.  With
+    ``window`` the statistic is a window aggregate (joined back for free).
     """
-    n = F.count(x).cast("double")
-    g1 = F.skewness(x)
+    n, g1, sd = F.count(x), F.skewness(x), F.stddev_pop(x)
+    if window is not None:
+        n, g1, sd = n.over(window), g1.over(window), sd.over(window)
+    n = n.cast("double")
     return (
         F.when(n < 3, F.lit(None).cast("double"))
-        .when(F.stddev_pop(x) == 0, F.lit(0.0))
+        .when(sd == 0, F.lit(0.0))
         .otherwise(F.coalesce(g1, F.lit(0.0)) * F.sqrt(n * (n - 1)) / (n - 2))
     )
 

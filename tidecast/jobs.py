@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions.calendar import calendar_columns, event_columns, proximity_columns
-from tidecast.operators import repair, signals, windows
+from tidecast.operators import evaluate, matrix, profile, repair, signals, splits, windows
 from tidecast.operators.timeline import append_horizon as _append_horizon
 from tidecast.plans import features, history
 from tidecast.session import apply_recommended_conf, new_output_dir
@@ -25,6 +25,12 @@ from tidecast.sources.tables import table_path
 SERIES = ["store_id", "product_id"]
 KEY_DATE = [*SERIES, "sale_date"]
 
+# Holdout cut shared by all series: six months before the history ends.
+HOLDOUT_CUT = "2023-07-01"
+# Column predictors scored as baselines.
+NAIVE_PREDICTORS = {"lag_1": "revenue_lag_1", "lag_7": "revenue_lag_7",
+                    "rolling_mean_7": "revenue_rolling_mean_7"}
+
 
 class Inputs:
     """Lazily read input tables of one folder."""
@@ -65,6 +71,12 @@ class Inputs:
             self.timeline(), self.promotions(), signals.daily_sessions(self.web_sessions()),
             signals.inventory_totals(self.snapshots()))
 
+    def labelled(self, cut: str = HOLDOUT_CUT) -> DataFrame:
+        return splits.holdout_split(self.feature_table(), cut)
+
+    def model_matrix(self, cut: str = HOLDOUT_CUT) -> DataFrame:
+        return matrix.model_matrix(self.labelled(cut))
+
 
 # Ingestion and repair ------------------------------------------------------
 
@@ -270,3 +282,122 @@ def store_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = features.enrich_timeline(timeline, inputs.promotions(), sessions, stock, keys)
     out = new_output_dir(spark, "store_feature_table")
     return write_table(table, f"{out}/features")
+
+
+# Profiles ------------------------------------------------------------------
+
+def target_skewness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bias-adjusted skewness of revenue, cogs and log1p revenue per series."""
+    return profile.target_skewness(Inputs(spark, data_dir).clean())
+
+
+def log_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-scale training targets with the per-series log decision."""
+    return profile.log_targets(Inputs(spark, data_dir).clean())
+
+
+def inverse_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-scale targets mapped back to money."""
+    return profile.inverse_targets(profile.log_targets(Inputs(spark, data_dir).clean()))
+
+
+def target_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """50 equal-width bins of raw and log1p revenue per series."""
+    return profile.target_histogram(Inputs(spark, data_dir).clean())
+
+
+def target_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of raw and log1p revenue on a 200-point grid per series."""
+    return profile.target_density(Inputs(spark, data_dir).clean())
+
+
+def approx_winsorize_caps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact spike verdict with sketch-based 0.99 caps per series."""
+    return profile.approx_caps(history.clipped_history(Inputs(spark, data_dir).feed()))
+
+
+def approx_store_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of daily series revenue per store."""
+    return profile.approx_group_quantiles(Inputs(spark, data_dir).clean(), ["store_id"])
+
+
+def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One triage row per series: continuity, anomalies, skewness, lateness, NULLs."""
+    feed = Inputs(spark, data_dir).feed()
+    usable = feed_io.usable_records(feed)
+    latest = repair.latest_versions(usable)
+    clipped = history.clipped_history(feed)
+    cont = repair.continuity_report(usable).select(*SERIES, "first_date", "last_date", "missing_days")
+    anom = repair.anomaly_report(usable, latest, clipped).select(
+        *SERIES, "duplicate_rows", "negative_revenue", "is_outlier")
+    skew = profile.target_skewness(repair.winsorize(clipped)).select(*SERIES, "revenue_skew")
+    late_cut = F.col("sale_date").cast("timestamp_ntz") + F.expr("INTERVAL 2 DAYS")
+    late = usable.where(F.col("ingested_at") > late_cut).groupBy(*SERIES).agg(
+        F.count_distinct("record_id").alias("late_records"))
+    nulls = latest.groupBy(*SERIES).agg(
+        F.count_if(F.col("revenue").isNull() | F.col("cogs").isNull()).alias("null_targets"))
+    return (cont.join(anom, SERIES, "left").join(skew, SERIES, "left")
+            .join(late, SERIES, "left").join(nulls, SERIES, "left")
+            .select(*SERIES, "first_date", "last_date", "missing_days", "duplicate_rows",
+                    "negative_revenue", "is_outlier", "revenue_skew",
+                    F.coalesce("late_records", F.lit(0)).cast("long").alias("late_records"),
+                    F.coalesce("null_targets", F.lit(0)).cast("long").alias("null_targets")))
+
+
+# Splits and model inputs ----------------------------------------------------
+
+def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """train / validate / forecast label of every timeline row."""
+    return splits.holdout_split(Inputs(spark, data_dir).timeline(), HOLDOUT_CUT).select(*KEY_DATE, "split")
+
+
+def _train_dates(inputs: Inputs) -> DataFrame:
+    return splits.holdout_split(inputs.timeline(), HOLDOUT_CUT).where(F.col("split") == "train")
+
+
+def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three expanding time folds over the training dates."""
+    return splits.expanding_folds(_train_dates(Inputs(spark, data_dir)))
+
+
+def tail_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training head (85%) and early-stopping tail of the history's dates."""
+    return splits.tail_split(Inputs(spark, data_dir).clean())
+
+
+def explain_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded sample of exactly min(2000, n) training rows."""
+    return splits.seeded_sample(_train_dates(Inputs(spark, data_dir)))
+
+
+def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 22 model features as doubles, NULLs filled with training medians."""
+    return Inputs(spark, data_dir).model_matrix()
+
+
+# Baselines ------------------------------------------------------------------
+
+def _naive_scores(inputs: Inputs) -> DataFrame:
+    valid = inputs.labelled().where(F.col("split") == "validate")
+    return evaluate.naive_predictions(valid, SERIES, NAIVE_PREDICTORS)
+
+
+def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE, RMSE and R-squared of three naive revenue predictors, all series pooled."""
+    return evaluate.regression_metrics(_naive_scores(Inputs(spark, data_dir)), ["Model"])
+
+
+def baseline_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive predictors ranked by rounded RMSE, ties by name."""
+    board = evaluate.leaderboard(baseline_metrics(spark, data_dir))
+    return board.select("Model", "MAE", "RMSE", "R2_Score", "rank")
+
+
+def baseline_champion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best naive predictor."""
+    return evaluate.champions(baseline_leaderboard(spark, data_dir)).drop("rank")
+
+
+def per_series_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive predictor metrics per series, to find the worst-forecast series."""
+    return evaluate.regression_metrics(_naive_scores(Inputs(spark, data_dir)), [*SERIES, "Model"])

@@ -256,3 +256,120 @@ STORE_FEATURE_TABLE_SQL = _with(
   FROM stock_snapshots GROUP BY 1, 2)""",
     feature_table_sql(STORE, "store_sessions", "store_inv"),
 ) + "SELECT * FROM features"
+
+
+def _skew(x: str) -> str:
+    return f"CASE WHEN count({x}) < 3 THEN NULL WHEN stddev_pop({x}) = 0 THEN 0.0 ELSE skewness({x}) END"
+
+
+TARGET_SKEWNESS_SQL = _with(HISTORY_CTES) + f"""SELECT store_id, product_id, CAST(count(revenue) AS BIGINT) AS n,
+  {_skew("revenue")} AS revenue_skew, {_skew("cogs")} AS cogs_skew, {_skew("ln(1 + revenue)")} AS log_revenue_skew
+FROM clean GROUP BY 1, 2"""
+
+LOG_TARGETS_SQL = _with(HISTORY_CTES, f"""skews AS (SELECT store_id, product_id, {_skew("revenue")} AS s
+  FROM clean GROUP BY 1, 2)""") + """SELECT c.store_id, c.product_id, c.sale_date,
+  CASE WHEN coalesce(k.s > 1, false) THEN ln(1 + c.revenue) ELSE c.revenue END AS Revenue_Log,
+  ln(1 + c.cogs) AS COGS_Log, coalesce(k.s > 1, false) AS revenue_logged
+FROM clean c JOIN skews k ON c.store_id = k.store_id AND c.product_id = k.product_id"""
+
+INVERSE_TARGETS_SQL = _with(HISTORY_CTES) + "SELECT store_id, product_id, sale_date, revenue AS revenue_money, cogs AS cogs_money FROM clean"
+
+SCALED_CTE = """scaled AS (
+  SELECT store_id, product_id, 'raw' AS scale, revenue AS x FROM clean WHERE revenue IS NOT NULL
+  UNION ALL
+  SELECT store_id, product_id, 'log' AS scale, ln(1 + revenue) AS x FROM clean WHERE revenue IS NOT NULL)"""
+
+TARGET_HISTOGRAM_SQL = _with(HISTORY_CTES, SCALED_CTE, """edges AS (
+  SELECT store_id, product_id, scale, min(x) AS lo, (max(x) - min(x)) / 50 AS w FROM scaled GROUP BY 1, 2, 3),
+binned AS (
+  SELECT s.store_id, s.product_id, s.scale,
+         CASE WHEN e.w = 0 THEN 1 ELSE least(CAST(floor((s.x - e.lo) / e.w) AS INT) + 1, 50) END AS bin
+  FROM scaled s JOIN edges e USING (store_id, product_id, scale))""") + """
+SELECT e.store_id, e.product_id, e.scale, CAST(b.i AS INT) AS bin, e.lo + (b.i - 1) * e.w AS bin_low,
+       e.lo + b.i * e.w AS bin_high,
+       CAST((SELECT count(*) FROM binned x WHERE x.store_id = e.store_id AND x.product_id = e.product_id
+             AND x.scale = e.scale AND x.bin = b.i) AS BIGINT) AS count
+FROM edges e, range(1, 51) AS b(i)"""
+
+TARGET_DENSITY_SQL = _with(HISTORY_CTES, SCALED_CTE, """st AS (
+  SELECT store_id, product_id, scale, count(*) AS n, stddev_samp(x) AS s, min(x) AS lo, max(x) AS hi,
+         stddev_samp(x) * pow(count(*), -0.2) AS h
+  FROM scaled GROUP BY 1, 2, 3 HAVING count(*) >= 2 AND stddev_samp(x) > 0),
+grid AS (SELECT st.*, g.k, st.lo + g.k * (st.hi - st.lo) / 199 AS gx FROM st, range(0, 200) AS g(k))""") + """
+SELECT g.store_id, g.product_id, g.scale, CAST(g.k AS INT) AS grid_index, g.gx AS x,
+       sum(exp(-pow((g.gx - s.x) / g.h, 2) / 2)) / (g.n * g.h * sqrt(2 * pi())) AS density
+FROM grid g JOIN scaled s USING (store_id, product_id, scale)
+GROUP BY g.store_id, g.product_id, g.scale, g.k, g.gx, g.n, g.h"""
+
+SPLIT_EXPR = "CASE WHEN is_test = 1 THEN 'forecast' WHEN sale_date < DATE '2023-07-01' THEN 'train' ELSE 'validate' END"
+
+HOLDOUT_SPLIT_SQL = _with(HISTORY_CTES, _timeline_cte(SERIES)) + f"SELECT {KD}, {SPLIT_EXPR} AS split FROM timeline"
+
+TRAIN_DATES_CTE = f"""tdates AS (
+  SELECT sale_date, CAST(row_number() OVER (ORDER BY sale_date) - 1 AS BIGINT) AS pos, count(*) OVER () AS n
+  FROM (SELECT DISTINCT sale_date FROM timeline WHERE ({SPLIT_EXPR}) = 'train') d)"""
+
+EXPANDING_FOLDS_SQL = _with(HISTORY_CTES, _timeline_cte(SERIES), TRAIN_DATES_CTE) + """
+SELECT CAST(f.i AS INT) AS fold, d.sale_date,
+       CASE WHEN d.pos < d.n - (3 - f.i) * (d.n // 4) THEN 'train' ELSE 'validate' END AS role
+FROM tdates d, range(0, 3) AS f(i)
+WHERE d.pos < d.n - (2 - f.i) * (d.n // 4)"""
+
+TAIL_SPLIT_SQL = _with(HISTORY_CTES) + """SELECT sale_date,
+  CASE WHEN row_number() OVER (ORDER BY sale_date) - 1 < floor(count(*) OVER () * 0.85) THEN 'train' ELSE 'stop' END AS role
+FROM (SELECT DISTINCT sale_date FROM clean) d"""
+
+_MODEL_FEATURES = [
+    "day_of_week", "day_of_month", "month", "year", "is_weekend",
+    "revenue_lag_1", "revenue_lag_7", "active_promos_count", "is_promo_active",
+    "sessions_lag_1", "revenue_rolling_mean_7",
+    "is_payday", "is_double_day", "is_christmas", "days_to_payday", "days_to_double_day",
+    "revenue_diff_1", "revenue_diff_7", "revenue_acceleration",
+    "weekend_x_payday", "promo_x_weekend", "sessions_per_dayofweek",
+]
+
+MODEL_MATRIX_SQL = _with(*FEATURE_CTES, f"labelled AS (SELECT *, {SPLIT_EXPR} AS split FROM features)",
+                         "medians AS (SELECT store_id, product_id, " + ", ".join(
+                             f"quantile_cont(CAST({f} AS DOUBLE), 0.5) FILTER (WHERE split = 'train') AS m_{f}"
+                             for f in _MODEL_FEATURES) + " FROM labelled GROUP BY 1, 2)") + (
+    f"SELECT l.store_id, l.product_id, l.sale_date, l.split, l.revenue, l.cogs, " + ", ".join(
+        f"coalesce(CAST(l.{f} AS DOUBLE), m.m_{f}, 0.0) AS {f}" for f in _MODEL_FEATURES)
+    + " FROM labelled l JOIN medians m ON l.store_id = m.store_id AND l.product_id = m.product_id")
+
+NAIVE_CTE = f"""scored AS (
+  SELECT store_id, product_id, 'lag_1' AS Model, revenue AS actual, revenue_lag_1 AS prediction FROM features
+    WHERE ({SPLIT_EXPR}) = 'validate'
+  UNION ALL SELECT store_id, product_id, 'lag_7', revenue, revenue_lag_7 FROM features WHERE ({SPLIT_EXPR}) = 'validate'
+  UNION ALL SELECT store_id, product_id, 'rolling_mean_7', revenue, revenue_rolling_mean_7 FROM features
+    WHERE ({SPLIT_EXPR}) = 'validate'),
+kept AS (SELECT * FROM scored WHERE actual IS NOT NULL AND prediction IS NOT NULL)"""
+
+
+def _metrics_sql(group: str) -> str:
+    return f"""SELECT {group}, CAST(count(*) AS BIGINT) AS n, round_even(avg(abs(prediction - actual)), 2) AS MAE,
+  round_even(sqrt(avg((prediction - actual) * (prediction - actual))), 2) AS RMSE,
+  round_even(CASE WHEN sum((actual - m) * (actual - m)) > 0
+    THEN 1 - sum((prediction - actual) * (prediction - actual)) / sum((actual - m) * (actual - m)) END, 4) AS R2_Score
+FROM (SELECT *, avg(actual) OVER (PARTITION BY {group}) AS m FROM kept) k GROUP BY {group}"""
+
+
+BASELINE_METRICS_SQL = _with(*FEATURE_CTES, NAIVE_CTE) + _metrics_sql("Model")
+PER_SERIES_METRICS_SQL = _with(*FEATURE_CTES, NAIVE_CTE) + _metrics_sql("store_id, product_id, Model")
+BASELINE_LEADERBOARD_SQL = (
+    "SELECT Model, MAE, RMSE, R2_Score, CAST(row_number() OVER (ORDER BY RMSE ASC NULLS LAST, Model) AS INT) AS rank "
+    f"FROM ({BASELINE_METRICS_SQL}) b")
+BASELINE_CHAMPION_SQL = f"SELECT Model, MAE, RMSE, R2_Score FROM ({BASELINE_LEADERBOARD_SQL}) l WHERE rank = 1"
+
+SERIES_PROFILE_SQL = f"""SELECT c.store_id, c.product_id, c.first_date, c.last_date, c.missing_days,
+  a.duplicate_rows, a.negative_revenue, a.is_outlier, s.revenue_skew,
+  CAST(coalesce(l.late_records, 0) AS BIGINT) AS late_records,
+  CAST(coalesce(z.null_targets, 0) AS BIGINT) AS null_targets
+FROM ({CONTINUITY_REPORT_SQL}) c
+LEFT JOIN ({ANOMALY_REPORT_SQL}) a ON a.store_id = c.store_id AND a.product_id = c.product_id
+LEFT JOIN ({TARGET_SKEWNESS_SQL}) s ON s.store_id = c.store_id AND s.product_id = c.product_id
+LEFT JOIN (SELECT store_id, product_id, count(DISTINCT record_id) AS late_records FROM daily_revenue
+           WHERE sale_date IS NOT NULL AND ingested_at > CAST(sale_date AS TIMESTAMP) + INTERVAL 2 DAY
+           GROUP BY 1, 2) l ON l.store_id = c.store_id AND l.product_id = c.product_id
+LEFT JOIN ({_with(LATEST_CTE)} SELECT store_id, product_id,
+           count(*) FILTER (WHERE revenue IS NULL OR cogs IS NULL) AS null_targets FROM latest GROUP BY 1, 2) z
+  ON z.store_id = c.store_id AND z.product_id = c.product_id"""

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tidecast.functions.calendar import calendar_columns, event_columns, proximity_columns
 from tidecast.operators import evaluate, matrix, profile, repair, signals, splits, windows
 from tidecast.operators.timeline import append_horizon as _append_horizon
-from tidecast.plans import features, history
+from tidecast.operators import explain
+from tidecast.operators.boosting import FALLBACK, FAMILIES, ModelBudget
+from tidecast.plans import features, history, modelling
 from tidecast.session import apply_recommended_conf, new_output_dir
 from tidecast.sources import feed as feed_io
 from tidecast.sources import signals as side_io
@@ -27,6 +29,10 @@ KEY_DATE = [*SERIES, "sale_date"]
 
 # Holdout cut shared by all series: six months before the history ends.
 HOLDOUT_CUT = "2023-07-01"
+# Fitting budget of these jobs: every drawn parameter is kept, but at most 10
+# trees are grown per fit and searches run 2 trials.  The library's own
+# defaults are the full budget (500 trees per preset, 15 trials).
+JOB_BUDGET = ModelBudget(max_trees=10, trials=2, parallelism=4)
 # Column predictors scored as baselines.
 NAIVE_PREDICTORS = {"lag_1": "revenue_lag_1", "lag_7": "revenue_lag_7",
                     "rolling_mean_7": "revenue_rolling_mean_7"}
@@ -401,3 +407,138 @@ def baseline_champion(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_series_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive predictor metrics per series, to find the worst-forecast series."""
     return evaluate.regression_metrics(_naive_scores(Inputs(spark, data_dir)), [*SERIES, "Model"])
+
+
+# Models ---------------------------------------------------------------------
+
+def _model_data(spark: SparkSession, data_dir: str) -> modelling.ModelData:
+    return modelling.ModelData(Inputs(spark, data_dir).model_matrix())
+
+
+def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation-day predictions in money of each default preset, per target."""
+    return modelling.fit_presets(_model_data(spark, data_dir), JOB_BUDGET)
+
+
+def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log RMSE of the depthwise preset over three expanding folds, per target."""
+    data = _model_data(spark, data_dir)
+    parts = [modelling.cross_validation_table(data, t, FAMILIES["depthwise"].default, JOB_BUDGET)
+             for t in modelling.TARGETS]
+    return parts[0].unionByName(parts[1])
+
+
+def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded search over the depthwise preset's space, per target."""
+    data = _model_data(spark, data_dir)
+    parts = [modelling.tuning_table(data, t, "depthwise", JOB_BUDGET)[0] for t in modelling.TARGETS]
+    return parts[0].unionByName(parts[1])
+
+
+def select_champions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaderboard of default and tuned candidates per target, champion marked; written."""
+    board, _ = modelling.select_champions(_model_data(spark, data_dir), JOB_BUDGET)
+    return write_table(board, f"{new_output_dir(spark, 'select_champions')}/leaderboard")
+
+
+def benchmark_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money-scale metrics of every default and tuned candidate per target."""
+    board, _ = modelling.select_champions(_model_data(spark, data_dir), JOB_BUDGET)
+    return board.select("target", "Model", "MAE", "RMSE", "R2_Score")
+
+
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and validation log RMSE after each round of the depthwise preset."""
+    from tidecast.operators import boosting
+    data = _model_data(spark, data_dir)
+    rows = []
+    for t in modelling.TARGETS:
+        train, valid = data.split(t, "train"), data.split(t, "validate")
+        model = boosting.fit(train, FAMILIES["depthwise"].default, JOB_BUDGET)
+        rows += [(t, c["round"], c["learn_rmse"], c["test_rmse"])
+                 for c in boosting.learning_curve(model, train, valid)]
+    return spark.createDataFrame(rows, "target string, round int, learn_rmse double, test_rmse double")
+
+
+def early_stopping_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best round, rounds run and best tail RMSE of the fallback fit, per target."""
+    _report, summaries, _models = modelling.forecast(_model_data(spark, data_dir), None, JOB_BUDGET)
+    return spark.createDataFrame(
+        [(t, s["best_round"], s["rounds_run"], s["best_test_rmse"]) for t, s in summaries.items()],
+        "target string, best_round int, rounds_run int, best_test_rmse double")
+
+
+def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-negative revenue and cogs forecasts per series and forecast day; written as CSV."""
+    report, _s, _m = modelling.forecast(_model_data(spark, data_dir), None, JOB_BUDGET)
+    return modelling.write_forecast(report, f"{new_output_dir(spark, 'forecast_horizon')}/report")
+
+
+def end_to_end_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair, features, tuning, champions and horizon forecast; every stage written."""
+    from tidecast.operators import matrix, splits
+    out = new_output_dir(spark, "end_to_end_forecast")
+    inputs = Inputs(spark, data_dir)
+    clean = write_table(inputs.clean(), f"{out}/history")
+    table = features.enrich_timeline(
+        features.build_timeline(clean, inputs.calendar()), inputs.promotions(),
+        signals.daily_sessions(inputs.web_sessions()), signals.inventory_totals(inputs.snapshots()))
+    table = write_table(table, f"{out}/features")
+    data = modelling.ModelData(matrix.model_matrix(splits.holdout_split(table, HOLDOUT_CUT)))
+    board, champions = modelling.select_champions(data, JOB_BUDGET)
+    write_table(board, f"{out}/leaderboard")
+    report, _s, _m = modelling.forecast(data, champions, JOB_BUDGET)
+    return modelling.write_forecast(report, f"{out}/report")
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 features of the depthwise preset by its own importance, per target."""
+    from tidecast.operators import boosting
+    data = _model_data(spark, data_dir)
+    parts = []
+    for t in modelling.TARGETS:
+        model = boosting.fit(data.split(t, "train"), FAMILIES["depthwise"].default, JOB_BUDGET)
+        parts.append(explain.feature_importance(spark, model, t))
+    return parts[0].unionByName(parts[1])
+
+
+def _champion_attributions(spark: SparkSession, data_dir: str):
+    """Champion per target refit on training rows; attributions on the seeded sample."""
+    from tidecast.operators import boosting
+    data = _model_data(spark, data_dir)
+    _board, champions = modelling.select_champions(data, JOB_BUDGET)
+    sample = splits.seeded_sample(data.matrix.where(F.col("split") == "train"))
+    out = new_output_dir(spark, "champion_models")
+    shap, importances = None, None
+    for t in modelling.TARGETS:
+        model = boosting.fit(data.split(t, "train"), champions.get(t, FALLBACK), JOB_BUDGET)
+        part = write_table(modelling.explain_model(data, t, model, sample, f"{out}/{t}"), f"{out}/{t}_shap")
+        imp = explain.feature_importance(spark, model, t, top_n=len(explain.MODEL_FEATURES))
+        shap = part if shap is None else shap.unionByName(part)
+        importances = imp if importances is None else importances.unionByName(imp)
+    return shap, importances
+
+
+def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact TreeSHAP attributions of each target's champion on the seeded sample."""
+    return _champion_attributions(spark, data_dir)[0]
+
+
+def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean |attribution|, spread, direction and rank per target and feature."""
+    return explain.shap_summary(shap_values(spark, data_dir))
+
+
+def shap_dependence(spark: SparkSession, data_dir: str, feature: str = "revenue_lag_1") -> DataFrame:
+    """Mean attribution per value of one feature."""
+    return explain.shap_dependence(shap_values(spark, data_dir), feature)
+
+
+def explain_champion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each champion's features ranked by its own importance and by mean |attribution|."""
+    shap, importances = _champion_attributions(spark, data_dir)
+    summary = explain.shap_summary(shap)
+    return importances.withColumnRenamed("rank", "importance_rank").join(
+        summary.withColumnRenamed("rank", "shap_rank"), ["target", "feature"]).select(
+        "target", "feature", "importance_rank", "importance", "shap_rank", "mean_abs_shap",
+        "p05", "p95", "direction")

@@ -23,6 +23,7 @@ from tidecast.sources import feed as feed_io
 from tidecast.sources import signals as side_io
 from tidecast.sources.sinks import write_table
 from tidecast.sources.tables import table_path
+from tidecast.streaming import jobs as streams
 
 SERIES = ["store_id", "product_id"]
 KEY_DATE = [*SERIES, "sale_date"]
@@ -32,7 +33,7 @@ HOLDOUT_CUT = "2023-07-01"
 # Fitting budget of these jobs: every drawn parameter is kept, but at most 10
 # trees are grown per fit and searches run 2 trials.  The library's own
 # defaults are the full budget (500 trees per preset, 15 trials).
-JOB_BUDGET = ModelBudget(max_trees=10, trials=2, parallelism=4)
+JOB_BUDGET = ModelBudget(max_trees=10, trials=2, parallelism=8)
 # Column predictors scored as baselines.
 NAIVE_PREDICTORS = {"lag_1": "revenue_lag_1", "lag_7": "revenue_lag_7",
                     "rolling_mean_7": "revenue_rolling_mean_7"}
@@ -542,3 +543,39 @@ def explain_champion(spark: SparkSession, data_dir: str) -> DataFrame:
         summary.withColumnRenamed("rank", "shap_rank"), ["target", "feature"]).select(
         "target", "feature", "importance_rank", "importance", "shap_rank", "mean_abs_shap",
         "p05", "p95", "direction")
+
+
+# Streaming and incremental loads ---------------------------------------------
+
+# Cutoff of the incremental-load job: records loaded from then on form the update batch.
+MERGE_CUTOFF = "2023-07-01 00:00:00"
+
+
+def stream_sales_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest version per store, product and day, maintained from the streamed feed."""
+    return streams.stream_sales_latest(spark, data_dir, new_output_dir(spark, "stream_sales_latest"),
+                                       file_glob="daily_revenue.parquet")
+
+
+def merge_sales_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-version table built before a cutoff, then upserted with later records."""
+    return streams.merge_sales_updates(spark, Inputs(spark, data_dir).feed(),
+                                       new_output_dir(spark, "merge_sales_updates"), MERGE_CUTOFF)
+
+
+def stream_store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store daily revenue and cogs from latest versions, maintained from the stream."""
+    return streams.stream_store_daily_revenue(spark, data_dir, new_output_dir(spark, "stream_store_daily_revenue"),
+                                              file_glob="daily_revenue.parquet")
+
+
+def stream_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sessions and channels per series, maintained from the streamed tracker table."""
+    return streams.stream_traffic_daily(spark, data_dir, new_output_dir(spark, "stream_traffic_daily"),
+                                        file_glob="web_sessions.parquet")
+
+
+def stream_inventory_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' most recent snapshot totals, maintained from the streamed snapshots."""
+    return streams.stream_inventory_latest(spark, data_dir, new_output_dir(spark, "stream_inventory_latest"),
+                                           file_glob="stock_snapshots.parquet")

@@ -373,3 +373,13 @@ LEFT JOIN (SELECT store_id, product_id, count(DISTINCT record_id) AS late_record
 LEFT JOIN ({_with(LATEST_CTE)} SELECT store_id, product_id,
            count(*) FILTER (WHERE revenue IS NULL OR cogs IS NULL) AS null_targets FROM latest GROUP BY 1, 2) z
   ON z.store_id = c.store_id AND z.product_id = c.product_id"""
+
+STREAM_SALES_LATEST_SQL = DEDUPE_SALES_SQL
+MERGE_SALES_UPDATES_SQL = DEDUPE_SALES_SQL
+STREAM_TRAFFIC_DAILY_SQL = LOAD_WEB_SESSIONS_SQL
+STREAM_STORE_DAILY_REVENUE_SQL = _with(LATEST_CTE) + """SELECT store_id, sale_date, sum(revenue) AS revenue,
+  sum(cogs) AS cogs, CAST(count(*) AS BIGINT) AS products FROM latest GROUP BY 1, 2"""
+STREAM_INVENTORY_LATEST_SQL = _with(INVENTORY_CTE) + """SELECT t.store_id, t.product_id, t.snapshot_date AS latest_snapshot,
+  t.total_stock_on_hand, t.total_stockouts
+FROM inv_totals t JOIN (SELECT store_id, product_id, max(snapshot_date) AS d FROM inv_totals GROUP BY 1, 2) m
+  ON t.store_id = m.store_id AND t.product_id = m.product_id AND t.snapshot_date = m.d"""

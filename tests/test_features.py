@@ -145,3 +145,26 @@ def test_seeded_sample_is_exact_and_stable(spark):
 
 def test_date_literals_are_plain_dates():
     assert day(1) == dt.date(2023, 3, 1)
+
+
+def test_approximate_quantiles_stay_within_their_rank_bound(spark):
+    from tidecast.operators import profile
+    vals = [float((i * 7919) % 1000) for i in range(3000)]
+    df = spark.createDataFrame([(1, 1 + i % 2, day(1 + i % 1500), v, v) for i, v in enumerate(vals)],
+                               "store_id bigint, product_id bigint, sale_date date, revenue double, cogs double")
+    q = profile.approx_group_quantiles(df, ["store_id"]).first()
+    ordered = sorted(vals)
+    n = len(ordered)
+    for p, got in ((0.5, q.p50), (0.9, q.p90), (0.99, q.p99)):
+        ranks = [i for i, v in enumerate(ordered) if v == got]
+        assert any(abs(r - p * (n - 1)) <= 0.01 * n for r in ranks)
+    caps = profile.approx_caps(df).collect()
+    assert len(caps) == 2 and all(c.triggered is False for c in caps)
+
+
+def test_unknown_feature_is_reported_not_fatal(spark, caplog):
+    from tidecast.operators import explain
+    shap = spark.createDataFrame([("Revenue", "is_weekend", 1.0, 0.5)], "target string, feature string, value double, shap double")
+    assert explain.shap_dependence(shap, "no_such_feature").count() == 0
+    assert "unknown feature" in caplog.text
+    assert explain.shap_dependence(shap, "is_weekend").first().rows == 1

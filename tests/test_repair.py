@@ -91,3 +91,19 @@ def test_fill_is_independent_of_partitioning(spark):
     a = sorted(repair.fill_date_gaps(h).collect())
     b = sorted(repair.fill_date_gaps(h.repartition(7, F.rand(3))).collect())
     assert a == b
+
+
+def test_version_order_ignores_the_session_time_zone(spark):
+    import datetime as dt
+    # 02:30 does not exist on 2023-03-12 in New York; a zoned cast would make it
+    # tie with 03:30 and let the smaller wall-clock time win on record_id.
+    rows = [(10, 1, 1, dt.date(2023, 3, 11), 1.0, 1.0, dt.datetime(2023, 3, 12, 2, 30)),
+            (5, 1, 1, dt.date(2023, 3, 11), 2.0, 2.0, dt.datetime(2023, 3, 12, 3, 30))]
+    f = spark.createDataFrame(rows, "record_id bigint, store_id bigint, product_id bigint, sale_date date, "
+                                    "revenue double, cogs double, ingested_at timestamp_ntz")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert dedupe_sales(f).first().record_id == 5
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

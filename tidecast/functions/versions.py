@@ -16,11 +16,23 @@ _RECORD_SPAN = "100000000000000000000"  # 10^20 > 2^64: room for any bigint id
 _ID_OFFSET = "9223372036854775808"  # 2^63 makes every bigint id non-negative
 
 
+def wall_clock_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp.
+
+    Built from calendar parts, so no session time zone is involved: a cast to
+    a zoned timestamp would fold the repeated hour of a daylight-saving change.
+    """
+    dec = "decimal(38,6)"
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast(dec)
+    seconds = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast(dec) + F.date_part(F.lit("SECOND"), ts).cast(dec)
+    return (days * F.lit(86400).cast(dec) + seconds) * F.lit(1_000_000).cast(dec)
+
+
 def version_key(ingested_at: str = "ingested_at", record_id: str = "record_id") -> Column:
     """Exact, totally ordered key: micros since epoch * 10^20 + (record_id + 2^63)."""
-    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ingested_at}`)")
     dec = "decimal(38,0)"
+    micros = wall_clock_micros(F.col(ingested_at)).cast(dec)
     return (
-        micros.cast(dec) * F.lit(_RECORD_SPAN).cast(dec)
+        micros * F.lit(_RECORD_SPAN).cast(dec)
         + (F.col(record_id).cast(dec) + F.lit(_ID_OFFSET).cast(dec))
     ).cast(dec)

@@ -431,9 +431,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded search over the depthwise preset's space, per target."""
-    data = _model_data(spark, data_dir)
-    parts = [modelling.tuning_table(data, t, "depthwise", JOB_BUDGET)[0] for t in modelling.TARGETS]
-    return parts[0].unionByName(parts[1])
+    return modelling.tuning_table(_model_data(spark, data_dir), "depthwise", JOB_BUDGET)
 
 
 def select_champions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,7 +448,6 @@ def benchmark_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and validation log RMSE after each round of the depthwise preset."""
-    from tidecast.operators import boosting
     data = _model_data(spark, data_dir)
     rows = []
     for t in modelling.TARGETS:
@@ -477,7 +474,6 @@ def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def end_to_end_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair, features, tuning, champions and horizon forecast; every stage written."""
-    from tidecast.operators import matrix, splits
     out = new_output_dir(spark, "end_to_end_forecast")
     inputs = Inputs(spark, data_dir)
     clean = write_table(inputs.clean(), f"{out}/history")
@@ -494,7 +490,6 @@ def end_to_end_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 features of the depthwise preset by its own importance, per target."""
-    from tidecast.operators import boosting
     data = _model_data(spark, data_dir)
     parts = []
     for t in modelling.TARGETS:
@@ -505,7 +500,6 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _champion_attributions(spark: SparkSession, data_dir: str):
     """Champion per target refit on training rows; attributions on the seeded sample."""
-    from tidecast.operators import boosting
     data = _model_data(spark, data_dir)
     _board, champions = modelling.select_champions(data, JOB_BUDGET)
     sample = splits.seeded_sample(data.matrix.where(F.col("split") == "train"))

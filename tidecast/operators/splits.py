@@ -61,11 +61,12 @@ def seeded_sample(rows: DataFrame, size: int = 2000, seed: int = 42,
                   keys: Sequence[str] = (*SERIES, "sale_date")) -> DataFrame:
     """Exactly ``min(size, count)`` distinct rows, drawn without replacement.
 
-    Rows are ranked by a seeded hash of their key, which acts as a random
-    permutation that does not depend on partitioning; the smallest ``size``
-    are kept.  Spark runs this as a distributed top-k (each task keeps at most
-    ``size`` rows), so the sample never requires the population in one place.
+    ``rows`` must be unique by ``keys``.  Rows are ranked by a seeded hash of
+    their key, which acts as a random permutation that does not depend on
+    partitioning; the smallest ``size`` are kept.  Spark runs this as a
+    distributed top-k (each task keeps at most ``size`` rows), so the sample
+    never requires the population in one place and needs no shuffle of it.
     """
     key_cols = [F.col(k) for k in keys]
     rank = F.xxhash64(F.lit(seed), *key_cols)
-    return rows.select(*keys).distinct().orderBy(rank, *key_cols).limit(size)
+    return rows.select(*keys).orderBy(rank, *key_cols).limit(size)

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query over the same tables."""
+"""Compare a Spark result with a DuckDB query over the same tables."""
 
 from __future__ import annotations
 
@@ -40,7 +40,7 @@ def assert_matches_sql(df, sql: str, data_dir: str, keys: list[str], rel=1e-7, a
     got = [tuple(r) for r in df.collect()]
     con = duck(data_dir)
     ref = con.execute(f"SELECT {', '.join(cols)} FROM ({sql}) q").fetchall()
-    assert len(got) == len(ref), f"row count {len(got)} != reference {len(ref)}"
+    assert len(got) == len(ref), f"row count {len(got)} != expected {len(ref)}"
     idx = [cols.index(k) for k in keys]
 
     def key(r):

@@ -1,4 +1,4 @@
-"""Every deterministic job against its reference SQL, on the smallest tables
+"""Every deterministic job against its expected-result SQL, on the smallest tables
 and on the tables with NULLs, repeats and restatements."""
 
 import os
@@ -48,7 +48,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_expected_sql(spark, name, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     df = getattr(jobs, name)(spark, data_dir)
     assert_matches_sql(df, getattr(jobs_sql, f"{name.upper()}_SQL"), data_dir, CASES[name])

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the deterministic jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the deterministic jobs return.
 
 Each constant is a complete query over views named like the input tables
 (``daily_revenue``, ``forecast_days``, ``promotions``, ``web_sessions``,

@@ -51,3 +51,23 @@ def test_ingest_writes_records_and_quarantine_once_each(spark):
     assert records.count() == records.select("record_id").distinct().count()
     bad = feed.where("sale_date IS NULL").select("record_id").distinct().count()
     assert records.count() + bad == feed.select("record_id").distinct().count()
+
+
+def test_feed_reads_from_csv_and_report_writes_in_order(spark, tmp_path):
+    from tidecast.sources.feed import read_sales_feed
+    from tidecast.sources.sinks import write_csv_report
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "daily_revenue.parquet")
+    csv_path = str(tmp_path / "feed_csv")
+    spark.read.parquet(src).write.option("header", "true").csv(csv_path)
+    feed = read_sales_feed(spark, csv_path, fmt="csv")
+    assert dict(feed.dtypes)["ingested_at"] == "timestamp_ntz" and dict(feed.dtypes)["sale_date"] == "date"
+    assert feed.count() == spark.read.parquet(src).count()
+    report = write_csv_report(feed.where("sale_date IS NOT NULL").select(
+        F.date_format("sale_date", "yyyy-MM-dd").alias("d"), "record_id"), str(tmp_path / "rep"), ["d", "record_id"])
+    files = sorted(p for p in os.listdir(tmp_path / "rep") if p.endswith(".csv"))
+    lines = []
+    for name in files:
+        with open(tmp_path / "rep" / name) as fh:
+            lines += [ln for ln in fh.read().splitlines()[1:] if ln]
+    days = [ln.split(",")[0] for ln in lines]
+    assert days == sorted(days) and len(lines) == report.count()

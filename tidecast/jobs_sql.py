@@ -346,10 +346,10 @@ kept AS (SELECT * FROM scored WHERE actual IS NOT NULL AND prediction IS NOT NUL
 
 
 def _metrics_sql(group: str) -> str:
-    return f"""SELECT {group}, CAST(count(*) AS BIGINT) AS n, round_even(avg(abs(prediction - actual)), 2) AS MAE,
-  round_even(sqrt(avg((prediction - actual) * (prediction - actual))), 2) AS RMSE,
-  round_even(CASE WHEN sum((actual - m) * (actual - m)) > 0
-    THEN 1 - sum((prediction - actual) * (prediction - actual)) / sum((actual - m) * (actual - m)) END, 4) AS R2_Score
+    return f"""SELECT {group}, CAST(count(*) AS BIGINT) AS n, round_even(round(avg(abs(prediction - actual)), 9), 2) AS MAE,
+  round_even(round(sqrt(avg((prediction - actual) * (prediction - actual))), 9), 2) AS RMSE,
+  round_even(round(CASE WHEN sum((actual - m) * (actual - m)) > 0
+    THEN 1 - sum((prediction - actual) * (prediction - actual)) / sum((actual - m) * (actual - m)) END, 9), 4) AS R2_Score
 FROM (SELECT *, avg(actual) OVER (PARTITION BY {group}) AS m FROM kept) k GROUP BY {group}"""
 
 

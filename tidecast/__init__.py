@@ -16,6 +16,14 @@ Layout:
 * ``streaming`` - incremental and streaming maintenance of the derived tables.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 SERIES_KEYS = ("store_id", "product_id")
 DATE_COL = "sale_date"
 TARGETS = ("revenue", "cogs")
+
+# Functions that run on executors travel with the job, so the package need not
+# be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

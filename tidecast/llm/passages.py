@@ -29,10 +29,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidecast.llm.common import written
+from tidecast.llm.common import small_frames, written
 
 MIN_WORDS = 50
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 WORD = re.compile(r"\S+")
 ODD_BASE = 0x9E3779B97F4A7C15
 
@@ -78,7 +78,7 @@ def anchor_positions(hashes: np.ndarray, among: int) -> np.ndarray:
 def _anchors(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     def select(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, rolling = WordHashes(), Rolling()
-        for batch in batches:
+        for batch in small_frames(batches):
             at, counts, hashes = [], [], []
             for text, salt in zip(batch["text"], batch["scope"]):
                 words = text.split()
@@ -113,8 +113,8 @@ def _windows(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, rolling = WordHashes(), Rolling()
         reach = min_words - anchor_words
-        for batch in batches:
-            parts = []
+        for batch in small_frames(batches):
+            names, counts, begins, ends_at, hashes = [], [], [], [], []
             for doc, key, salt, text, inner, ends in zip(*(batch[c] for c in (
                     "doc", "text_key", "scope", "text", "inner_at", "end_at"))):
                 spans = [m.span() for m in WORD.finditer(text)]
@@ -122,15 +122,15 @@ def _windows(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
                 inner, ends = np.asarray(inner, np.int64), np.asarray(ends, np.int64)
                 starts = np.concatenate([inner, inner - reach, (ends[:, None] - np.arange(reach + 1)).ravel()])
                 starts = np.unique(starts[(starts >= 0) & (starts + min_words <= len(words))])
-                if not starts.size:
-                    continue
                 edges = np.array(spans, np.int32)
-                parts.append(pd.DataFrame({
-                    "doc": doc, "text_key": key, "begin": edges[starts, 0], "end": edges[starts + min_words - 1, 1],
-                    "hash": rolling.runs(rolling.sums(words), starts, min_words, salt % (1 << 64)).view(np.int64),
-                }))
-            if parts:
-                yield pd.concat(parts)
+                names.append((doc, key))
+                counts.append(len(starts))
+                begins.append(edges[starts, 0])
+                ends_at.append(edges[starts + min_words - 1, 1])
+                hashes.append(rolling.runs(rolling.sums(words), starts, min_words, salt % (1 << 64)).view(np.int64))
+            rows = np.repeat(np.array(names, np.int64), counts, axis=0)
+            yield pd.DataFrame({"doc": rows[:, 0], "text_key": rows[:, 1], "begin": np.concatenate(begins),
+                                "end": np.concatenate(ends_at), "hash": np.concatenate(hashes)})
 
     return texts.mapInPandas(extend, "doc long, text_key long, begin int, end int, hash long")
 
@@ -169,7 +169,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     windows = written(_windows(once, min_words, anchor_words), "passage-windows")
     found = windows.join(_repeated(windows), "hash").select(
         "doc", "text_key", "begin", "end", (F.col("doc") == F.col("first_doc")).alias("first")
-    ).distinct()
+    )
     before = Window.partitionBy("doc", "text_key", "first").orderBy("begin", "end")
     reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
     islands = found.withColumn("new", F.coalesce((F.col("begin") > reached).cast("int"), F.lit(1))).withColumn(

@@ -28,6 +28,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidecast.llm.common import small_frames, written
 
@@ -184,7 +185,7 @@ def passage_report(docs: DataFrame) -> DataFrame:
     return spans.select(F.col("doc").alias("doc_id"), "begin", "end", (F.col("end") - F.col("begin")).alias("n_chars"), "first")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def without_spans(texts: pd.Series, cuts: pd.Series) -> pd.Series:
     def cut(text, spans):
         if spans is None or not len(spans):

@@ -1,12 +1,13 @@
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import day, history
 from tidecast.functions.calendar import calendar_columns, event_columns, proximity_columns
 from tidecast.functions.stats import adjusted_skewness
-from tidecast.operators import evaluate, signals, splits, windows
+from tidecast.operators import evaluate, profile, signals, splits, windows
 from tidecast.operators.timeline import append_horizon
 
 CALENDAR_CASES = [
@@ -168,3 +169,15 @@ def test_unknown_feature_is_reported_not_fatal(spark, caplog):
     assert explain.shap_dependence(shap, "no_such_feature").count() == 0
     assert "unknown feature" in caplog.text
     assert explain.shap_dependence(shap, "is_weekend").first().rows == 1
+
+
+def test_log_targets_turn_back_into_money(spark):
+    rows = [(1, 1, i, 1.0 if i < 19 else 5000.0, float(i)) for i in range(20)]
+    rows += [(1, 2, i, 10.0 + i, None) for i in range(20)]
+    clean = spark.createDataFrame(rows, "store_id long, product_id long, sale_date int, revenue double, cogs double")
+    logged = profile.log_targets(clean)
+    assert {(r.product_id, r.revenue_logged) for r in logged.collect()} == {(1, True), (2, False)}
+    back = {(r.product_id, r.sale_date): r for r in profile.inverse_targets(logged).collect()}
+    for _, product, day, revenue, cogs in rows:
+        assert back[product, day].revenue_money == pytest.approx(revenue)
+        assert back[product, day].cogs_money == (None if cogs is None else pytest.approx(cogs))

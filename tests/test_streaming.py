@@ -6,7 +6,7 @@ import shutil
 import pyarrow.parquet as pq
 
 from tests.compare import assert_matches_sql
-from tidecast import jobs_sql
+from tidecast import jobs, jobs_sql
 from tidecast.streaming import jobs as streams
 
 
@@ -65,3 +65,15 @@ def test_incremental_merge_is_idempotent(spark, tmp_path):
     streams.merge_sales_updates(spark, feed, out, "2022-01-01 00:00:00", buckets=2)
     again = streams.merge_sales_updates(spark, feed, out, "2022-01-01 00:00:00", buckets=2)
     assert_matches_sql(again, jobs_sql.DEDUPE_SALES_SQL, data_dir, ["store_id", "product_id", "sale_date"])
+
+
+def test_streams_read_a_table_kept_as_a_folder_or_as_one_file(spark, tmp_path):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    folder = tmp_path / "split"
+    for table in ("stock_snapshots", "web_sessions"):
+        (folder / f"{table}.parquet").mkdir(parents=True)
+        _split_table(os.path.join(odd, f"{table}.parquet"), str(folder / f"{table}.parquet"), 3)
+    for job in (jobs.stream_inventory_latest, jobs.stream_traffic_daily):
+        whole, split = job(spark, odd), job(spark, str(folder))
+        assert whole.count() == split.count() > 0
+        assert whole.exceptAll(split).isEmpty()

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions.calendar import calendar_columns, event_columns, proximity_columns
-from tidecast.operators import evaluate, matrix, profile, repair, signals, splits, windows
+from tidecast.operators import boosting, evaluate, explain, matrix, profile, repair, signals, splits, windows
+from tidecast.operators.boosting import FALLBACK, FAMILIES, FULL_BUDGET, ModelBudget
 from tidecast.operators.timeline import append_horizon as _append_horizon
-from tidecast.operators import explain
-from tidecast.operators.boosting import FALLBACK, FAMILIES, ModelBudget
 from tidecast.plans import features, history, modelling
 from tidecast.session import apply_recommended_conf, new_output_dir
 from tidecast.sources import feed as feed_io
@@ -30,10 +29,6 @@ KEY_DATE = [*SERIES, "sale_date"]
 
 # Holdout cut shared by all series: six months before the history ends.
 HOLDOUT_CUT = "2023-07-01"
-# Fitting budget of these jobs: every drawn parameter is kept, but at most 10
-# trees are grown per fit and searches run 2 trials.  The library's own
-# defaults are the full budget (500 trees per preset, 15 trials).
-JOB_BUDGET = ModelBudget(max_trees=10, trials=2, parallelism=8)
 # Column predictors scored as baselines.
 NAIVE_PREDICTORS = {"lag_1": "revenue_lag_1", "lag_7": "revenue_lag_7",
                     "rolling_mean_7": "revenue_rolling_mean_7"}
@@ -416,63 +411,72 @@ def _model_data(spark: SparkSession, data_dir: str) -> modelling.ModelData:
     return modelling.ModelData(Inputs(spark, data_dir).model_matrix())
 
 
-def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_boosted_trees(spark: SparkSession, data_dir: str,
+                      budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """Validation-day predictions in money of each default preset, per target."""
-    return modelling.fit_presets(_model_data(spark, data_dir), JOB_BUDGET)
+    return modelling.fit_presets(_model_data(spark, data_dir), budget)
 
 
-def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate(spark: SparkSession, data_dir: str,
+                   budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """Log RMSE of the depthwise preset over three expanding folds, per target."""
     data = _model_data(spark, data_dir)
-    parts = [modelling.cross_validation_table(data, t, FAMILIES["depthwise"].default, JOB_BUDGET)
+    parts = [modelling.cross_validation_table(data, t, FAMILIES["depthwise"].default, budget)
              for t in modelling.TARGETS]
     return parts[0].unionByName(parts[1])
 
 
-def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_model(spark: SparkSession, data_dir: str,
+               budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """Seeded search over the depthwise preset's space, per target."""
-    return modelling.tuning_table(_model_data(spark, data_dir), "depthwise", JOB_BUDGET)
+    return modelling.tuning_table(_model_data(spark, data_dir), "depthwise", budget)
 
 
-def select_champions(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_champions(spark: SparkSession, data_dir: str,
+                     budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """Leaderboard of default and tuned candidates per target, champion marked; written."""
-    board, _ = modelling.select_champions(_model_data(spark, data_dir), JOB_BUDGET)
+    board, _ = modelling.select_champions(_model_data(spark, data_dir), budget)
     return write_table(board, f"{new_output_dir(spark, 'select_champions')}/leaderboard")
 
 
-def benchmark_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_models(spark: SparkSession, data_dir: str,
+                     budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """Money-scale metrics of every default and tuned candidate per target."""
-    board, _ = modelling.select_champions(_model_data(spark, data_dir), JOB_BUDGET)
+    board, _ = modelling.select_champions(_model_data(spark, data_dir), budget)
     return board.select("target", "Model", "MAE", "RMSE", "R2_Score")
 
 
-def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def learning_curve(spark: SparkSession, data_dir: str,
+                   budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """Train and validation log RMSE after each round of the depthwise preset."""
     data = _model_data(spark, data_dir)
     rows = []
     for t in modelling.TARGETS:
         train, valid = data.split(t, "train"), data.split(t, "validate")
-        model = boosting.fit(train, FAMILIES["depthwise"].default, JOB_BUDGET)
+        model = boosting.fit(train, FAMILIES["depthwise"].default, budget)
         rows += [(t, c["round"], c["learn_rmse"], c["test_rmse"])
                  for c in boosting.learning_curve(model, train, valid)]
     return spark.createDataFrame(rows, "target string, round int, learn_rmse double, test_rmse double")
 
 
-def early_stopping_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_stopping_fit(spark: SparkSession, data_dir: str,
+                       budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """Best round, rounds run and best tail RMSE of the fallback fit, per target."""
-    _report, summaries, _models = modelling.forecast(_model_data(spark, data_dir), None, JOB_BUDGET)
+    _report, summaries, _models = modelling.forecast(_model_data(spark, data_dir), None, budget)
     return spark.createDataFrame(
         [(t, s["best_round"], s["rounds_run"], s["best_test_rmse"]) for t, s in summaries.items()],
         "target string, best_round int, rounds_run int, best_test_rmse double")
 
 
-def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_horizon(spark: SparkSession, data_dir: str,
+                     budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """Non-negative revenue and cogs forecasts per series and forecast day; written as CSV."""
-    report, _s, _m = modelling.forecast(_model_data(spark, data_dir), None, JOB_BUDGET)
+    report, _s, _m = modelling.forecast(_model_data(spark, data_dir), None, budget)
     return modelling.write_forecast(report, f"{new_output_dir(spark, 'forecast_horizon')}/report")
 
 
-def end_to_end_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def end_to_end_forecast(spark: SparkSession, data_dir: str,
+                        budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """Repair, features, tuning, champions and horizon forecast; every stage written."""
     out = new_output_dir(spark, "end_to_end_forecast")
     inputs = Inputs(spark, data_dir)
@@ -482,31 +486,33 @@ def end_to_end_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         signals.daily_sessions(inputs.web_sessions()), signals.inventory_totals(inputs.snapshots()))
     table = write_table(table, f"{out}/features")
     data = modelling.ModelData(matrix.model_matrix(splits.holdout_split(table, HOLDOUT_CUT)))
-    board, champions = modelling.select_champions(data, JOB_BUDGET)
+    board, champions = modelling.select_champions(data, budget)
     write_table(board, f"{out}/leaderboard")
-    report, _s, _m = modelling.forecast(data, champions, JOB_BUDGET)
+    report, _s, _m = modelling.forecast(data, champions, budget)
     return modelling.write_forecast(report, f"{out}/report")
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str,
+                       budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """Top 10 features of the depthwise preset by its own importance, per target."""
     data = _model_data(spark, data_dir)
     parts = []
     for t in modelling.TARGETS:
-        model = boosting.fit(data.split(t, "train"), FAMILIES["depthwise"].default, JOB_BUDGET)
+        model = boosting.fit(data.split(t, "train"), FAMILIES["depthwise"].default, budget)
         parts.append(explain.feature_importance(spark, model, t))
     return parts[0].unionByName(parts[1])
 
 
-def _champion_attributions(spark: SparkSession, data_dir: str):
+def _champion_attributions(spark: SparkSession, data_dir: str,
+                           budget: ModelBudget = FULL_BUDGET):
     """Champion per target refit on training rows; attributions on the seeded sample."""
     data = _model_data(spark, data_dir)
-    _board, champions = modelling.select_champions(data, JOB_BUDGET)
+    _board, champions = modelling.select_champions(data, budget)
     sample = splits.seeded_sample(data.matrix.where(F.col("split") == "train"))
     out = new_output_dir(spark, "champion_models")
     shap, importances = None, None
     for t in modelling.TARGETS:
-        model = boosting.fit(data.split(t, "train"), champions.get(t, FALLBACK), JOB_BUDGET)
+        model = boosting.fit(data.split(t, "train"), champions.get(t, FALLBACK), budget)
         part = write_table(modelling.explain_model(data, t, model, sample, f"{out}/{t}"), f"{out}/{t}_shap")
         imp = explain.feature_importance(spark, model, t, top_n=len(explain.MODEL_FEATURES))
         shap = part if shap is None else shap.unionByName(part)
@@ -514,24 +520,30 @@ def _champion_attributions(spark: SparkSession, data_dir: str):
     return shap, importances
 
 
-def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def shap_values(spark: SparkSession, data_dir: str,
+                budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """Exact TreeSHAP attributions of each target's champion on the seeded sample."""
-    return _champion_attributions(spark, data_dir)[0]
+    return _champion_attributions(spark, data_dir, budget)[0]
 
 
-def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def shap_summary(spark: SparkSession, data_dir: str,
+                 budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """Mean |attribution|, spread, direction and rank per target and feature."""
-    return explain.shap_summary(shap_values(spark, data_dir))
+    return explain.shap_summary(shap_values(spark, data_dir, budget))
 
 
-def shap_dependence(spark: SparkSession, data_dir: str, feature: str = "revenue_lag_1") -> DataFrame:
+def shap_dependence(spark: SparkSession, data_dir: str, feature: str = "revenue_lag_1",
+                    budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """Mean attribution per value of one feature."""
-    return explain.shap_dependence(shap_values(spark, data_dir), feature)
+    if feature not in explain.MODEL_FEATURES:
+        raise ValueError(f"unknown feature {feature!r}; known are {', '.join(explain.MODEL_FEATURES)}")
+    return explain.shap_dependence(shap_values(spark, data_dir, budget), feature)
 
 
-def explain_champion(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_champion(spark: SparkSession, data_dir: str,
+                     budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """Each champion's features ranked by its own importance and by mean |attribution|."""
-    shap, importances = _champion_attributions(spark, data_dir)
+    shap, importances = _champion_attributions(spark, data_dir, budget)
     summary = explain.shap_summary(shap)
     return importances.withColumnRenamed("rank", "importance_rank").join(
         summary.withColumnRenamed("rank", "shap_rank"), ["target", "feature"]).select(
@@ -545,10 +557,19 @@ def explain_champion(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_CUTOFF = "2023-07-01 00:00:00"
 
 
+def _stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file filter that stream a table kept as a folder of files or as one file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return path.toString(), None
+    return data_dir, path.getName()
+
+
 def stream_sales_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest version per store, product and day, maintained from the streamed feed."""
-    return streams.stream_sales_latest(spark, data_dir, new_output_dir(spark, "stream_sales_latest"),
-                                       file_glob="daily_revenue.parquet")
+    folder, file_glob = _stream_source(spark, data_dir, "daily_revenue")
+    return streams.stream_sales_latest(spark, folder, new_output_dir(spark, "stream_sales_latest"), file_glob=file_glob)
 
 
 def merge_sales_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -559,17 +580,17 @@ def merge_sales_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily revenue and cogs from latest versions, maintained from the stream."""
-    return streams.stream_store_daily_revenue(spark, data_dir, new_output_dir(spark, "stream_store_daily_revenue"),
-                                              file_glob="daily_revenue.parquet")
+    folder, file_glob = _stream_source(spark, data_dir, "daily_revenue")
+    return streams.stream_store_daily_revenue(spark, folder, new_output_dir(spark, "stream_store_daily_revenue"), file_glob=file_glob)
 
 
 def stream_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sessions and channels per series, maintained from the streamed tracker table."""
-    return streams.stream_traffic_daily(spark, data_dir, new_output_dir(spark, "stream_traffic_daily"),
-                                        file_glob="web_sessions.parquet")
+    folder, file_glob = _stream_source(spark, data_dir, "web_sessions")
+    return streams.stream_traffic_daily(spark, folder, new_output_dir(spark, "stream_traffic_daily"), file_glob=file_glob)
 
 
 def stream_inventory_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' most recent snapshot totals, maintained from the streamed snapshots."""
-    return streams.stream_inventory_latest(spark, data_dir, new_output_dir(spark, "stream_inventory_latest"),
-                                           file_glob="stock_snapshots.parquet")
+    folder, file_glob = _stream_source(spark, data_dir, "stock_snapshots")
+    return streams.stream_inventory_latest(spark, folder, new_output_dir(spark, "stream_inventory_latest"), file_glob=file_glob)

@@ -55,8 +55,8 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str, output_mode: str = "
 
 def _latest_per_key(rows: DataFrame) -> DataFrame:
     key = ["store_id", "product_id", "sale_date"]
-    return rows.withColumn("_v", version_key()).groupBy(*key).agg(
-        *[F.max_by(c, "_v").alias(c) for c in ("record_id", "revenue", "cogs", "ingested_at", PART)]
+    return rows.withColumn("_v", version_key()).groupBy(*key, PART).agg(
+        *[F.max_by(c, "_v").alias(c) for c in ("record_id", "revenue", "cogs", "ingested_at")]
     ).select(*LATEST_COLUMNS, PART)
 
 

@@ -54,7 +54,7 @@ def upsert(updates: DataFrame, path: str, merge: Callable[[DataFrame, DataFrame]
     if not parts:
         return
     existing = read_partitions(spark, path, parts, updates.schema)
-    merged = merge(existing, incoming).select(*updates.columns).checkpoint(eager=True)
+    merged = merge(existing, incoming).select(*updates.columns).repartition(PART).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PART).parquet(path))
 

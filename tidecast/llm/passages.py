@@ -103,9 +103,13 @@ def _anchors(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
 
 
 def _repeated(rows: DataFrame) -> DataFrame:
-    """``hash`` values that occur in more than one document, and the first of those."""
-    return rows.groupBy("hash").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc")).where(
-        "first_doc < last_doc").select("hash", "first_doc")
+    """``hash`` values that occur in more than one document, and the first of those.
+
+    They are written before they are joined back, so that Spark can split the rows
+    of a frequent hash over several tasks of the join.
+    """
+    found = rows.groupBy("hash").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
+    return written(found.where("first_doc < last_doc").select("hash", "first_doc"), "repeated-hashes")
 
 
 def _windows(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:

@@ -165,7 +165,8 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     apart = min_words - anchor_words + 1
     gap = F.greatest(F.coalesce(F.col("pos") - F.lag("pos").over(along), F.lit(apart + 1)),
                      F.coalesce(F.lead("pos").over(along) - F.col("pos"), F.lit(apart + 1)))
-    ends = matched.withColumn("gap", gap).where(F.col("gap") > apart).select("hash").distinct().withColumn("is_end", F.lit(True))
+    ends = written(matched.withColumn("gap", gap).where(F.col("gap") > apart).select("hash").distinct(), "match-ends")
+    ends = ends.withColumn("is_end", F.lit(True))
     places = matched.join(ends, "hash", "left").groupBy("doc", "text_key").agg(
         F.collect_list(F.when(F.col("is_end").isNull(), F.col("pos"))).alias("inner_at"),
         F.collect_list(F.when(F.col("is_end"), F.col("pos"))).alias("end_at"),

@@ -181,3 +181,12 @@ def test_log_targets_turn_back_into_money(spark):
     for _, product, day, revenue, cogs in rows:
         assert back[product, day].revenue_money == pytest.approx(revenue)
         assert back[product, day].cogs_money == (None if cogs is None else pytest.approx(cogs))
+
+
+def test_log_targets_return_to_money(spark):
+    skewed = history(spark, [1.0] * 20 + [500.0, None])
+    back = profile.inverse_targets(profile.log_targets(skewed)).orderBy("sale_date").collect()
+    for got, want in zip(back, skewed.orderBy("sale_date").collect()):
+        assert (got.revenue_money is None) == (want.revenue is None)
+        assert want.revenue is None or abs(got.revenue_money - want.revenue) < 1e-9 * want.revenue
+        assert want.cogs is None or abs(got.cogs_money - want.cogs) < 1e-9 * want.cogs

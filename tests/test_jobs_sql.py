@@ -40,7 +40,9 @@ CASES = {
     "baseline_leaderboard": ["Model"],
     "per_series_metrics": SERIES + ["Model"],
     "series_profile": SERIES,
+    "promotion_uplift": ["promo_type"],
     "merge_sales_updates": KD,
+    "refresh_feature_table": KD + ["is_test"],
     "stream_store_daily_revenue": ["store_id", "sale_date"],
     "stream_inventory_latest": SERIES,
 }

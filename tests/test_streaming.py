@@ -4,10 +4,12 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.compare import assert_matches_sql
 from tidecast import jobs, jobs_sql
 from tidecast.streaming import jobs as streams
+from tidecast.streaming.tables import KeyedTable
 
 
 def _split_table(src: str, dest: str, parts: int) -> list[str]:
@@ -77,3 +79,27 @@ def test_streams_read_a_table_kept_as_a_folder_or_as_one_file(spark, tmp_path):
         whole, split = job(spark, odd), job(spark, str(folder))
         assert whole.count() == split.count() > 0
         assert whole.exceptAll(split).isEmpty()
+
+
+@pytest.mark.parametrize("stop", ["before the switch", "after the switch"])
+def test_a_stop_around_the_switch_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, stop):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    source, out = tmp_path / "source", str(tmp_path / "out")
+    source.mkdir()
+    _split_table(os.path.join(data_dir, "web_sessions.parquet"), str(source), 3)
+    publish, calls = KeyedTable._publish, []
+
+    def stopping(table, commit):
+        calls.append(commit["number"])
+        if stop == "after the switch":
+            publish(table, commit)
+        if len(calls) == 2:
+            raise OSError("made-up stop in the second batch")
+        if stop == "before the switch":
+            publish(table, commit)
+
+    monkeypatch.setattr(KeyedTable, "_publish", stopping)
+    with pytest.raises(Exception, match="made-up stop"):
+        streams.stream_traffic_daily(spark, str(source), out, max_files_per_trigger=1)
+    result = streams.stream_traffic_daily(spark, str(source), out, max_files_per_trigger=1)
+    assert_matches_sql(result, jobs_sql.LOAD_WEB_SESSIONS_SQL, data_dir, ["store_id", "product_id", "visit_date"])

@@ -9,6 +9,7 @@ that persist their result write it under the session's shared folder
 
 from __future__ import annotations
 
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +21,10 @@ from tidecast.plans import features, history, modelling
 from tidecast.session import apply_recommended_conf, new_output_dir
 from tidecast.sources import feed as feed_io
 from tidecast.sources import signals as side_io
-from tidecast.sources.sinks import write_table
+from tidecast.sources.sinks import cut_lineage, write_table
 from tidecast.sources.tables import table_path
 from tidecast.streaming import jobs as streams
+from tidecast.streaming.tables import KeyedTable, replace_by_key
 
 SERIES = ["store_id", "product_id"]
 KEY_DATE = [*SERIES, "sale_date"]
@@ -68,11 +70,22 @@ class Inputs:
     def timeline(self) -> DataFrame:
         return features.build_timeline(self.clean(), self.calendar())
 
-    def feature_table(self) -> DataFrame:
+    def feature_table(self, feed: DataFrame | None = None, sessions: DataFrame | None = None) -> DataFrame:
+        """The features of all series, or of those in the given part of the sales and sessions."""
+        timeline = self.timeline() if feed is None else features.build_timeline(
+            history.clean_sales_history(feed), self.calendar())
         return features.enrich_timeline(
-            self.timeline(), self.promotions(), signals.daily_sessions(self.web_sessions()),
+            timeline, self.promotions(), signals.daily_sessions(self.web_sessions() if sessions is None else sessions),
             signals.inventory_totals(self.snapshots()))
 
+    def store_feature_table(self) -> DataFrame:
+        keys = ["store_id"]
+        totals = history.summed_daily(self.clean(), keys).select(*keys, "sale_date", "revenue", "cogs")
+        timeline = features.build_timeline(repair.fill_date_gaps(totals, keys), self.calendar(), keys)
+        return features.enrich_timeline(
+            timeline, self.promotions(), signals.daily_sessions(self.web_sessions(), keys),
+            signals.inventory_totals(self.snapshots(), keys), keys)
+
     def labelled(self, cut: str = HOLDOUT_CUT) -> DataFrame:
         return splits.holdout_split(self.feature_table(), cut)
 
@@ -271,19 +284,14 @@ def store_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with stores as series, written."""
-    inputs = Inputs(spark, data_dir)
-    keys = ["store_id"]
-    totals = history.summed_daily(inputs.clean(), keys).select(*keys, "sale_date", "revenue", "cogs")
-    filled = repair.fill_date_gaps(totals, keys)
-    timeline = features.build_timeline(filled, inputs.calendar(), keys)
-    sessions = signals.daily_sessions(inputs.web_sessions()).groupBy("store_id", "visit_date").agg(
-        F.sum("sessions").alias("sessions"))
-    stock = signals.inventory_totals(inputs.snapshots()).groupBy("store_id", "snapshot_date").agg(
-        F.sum("total_stock_on_hand").cast("long").alias("total_stock_on_hand"),
-        F.sum("total_stockouts").cast("long").alias("total_stockouts"))
-    table = features.enrich_timeline(timeline, inputs.promotions(), sessions, stock, keys)
     out = new_output_dir(spark, "store_feature_table")
-    return write_table(table, f"{out}/features")
+    return write_table(Inputs(spark, data_dir).store_feature_table(), f"{out}/features")
+
+
+def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue on promotion days against promotion-free days, per promotion type."""
+    inputs = Inputs(spark, data_dir)
+    return signals.promotion_uplift(inputs.clean(), inputs.promotions())
 
 
 # Profiles ------------------------------------------------------------------
@@ -325,25 +333,7 @@ def approx_store_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One triage row per series: continuity, anomalies, skewness, lateness, NULLs."""
-    feed = Inputs(spark, data_dir).feed()
-    usable = feed_io.usable_records(feed)
-    latest = repair.latest_versions(usable)
-    clipped = history.clipped_history(feed)
-    cont = repair.continuity_report(usable).select(*SERIES, "first_date", "last_date", "missing_days")
-    anom = repair.anomaly_report(usable, latest, clipped).select(
-        *SERIES, "duplicate_rows", "negative_revenue", "is_outlier")
-    skew = profile.target_skewness(repair.winsorize(clipped)).select(*SERIES, "revenue_skew")
-    late_cut = F.col("sale_date").cast("timestamp_ntz") + F.expr("INTERVAL 2 DAYS")
-    late = usable.where(F.col("ingested_at") > late_cut).groupBy(*SERIES).agg(
-        F.count_distinct("record_id").alias("late_records"))
-    nulls = latest.groupBy(*SERIES).agg(
-        F.count_if(F.col("revenue").isNull() | F.col("cogs").isNull()).alias("null_targets"))
-    return (cont.join(anom, SERIES, "left").join(skew, SERIES, "left")
-            .join(late, SERIES, "left").join(nulls, SERIES, "left")
-            .select(*SERIES, "first_date", "last_date", "missing_days", "duplicate_rows",
-                    "negative_revenue", "is_outlier", "revenue_skew",
-                    F.coalesce("late_records", F.lit(0)).cast("long").alias("late_records"),
-                    F.coalesce("null_targets", F.lit(0)).cast("long").alias("null_targets")))
+    return history.series_profile(feed_io.usable_records(Inputs(spark, data_dir).feed()))
 
 
 # Splits and model inputs ----------------------------------------------------
@@ -475,6 +465,57 @@ def forecast_horizon(spark: SparkSession, data_dir: str,
     return modelling.write_forecast(report, f"{new_output_dir(spark, 'forecast_horizon')}/report")
 
 
+def store_forecast_horizon(spark: SparkSession, data_dir: str,
+                           budget: ModelBudget = FULL_BUDGET) -> DataFrame:
+    """Revenue and cogs forecasts of every store's summed series, for planning stock; written as CSV."""
+    keys = ["store_id"]
+    # Targets without a value count as no sales.
+    table = Inputs(spark, data_dir).store_feature_table().fillna(0.0, ["revenue", "cogs"])
+    data = modelling.ModelData(matrix.model_matrix(splits.holdout_split(table, HOLDOUT_CUT), keys), keys=keys)
+    report, _s, _m = modelling.forecast(data, None, budget)
+    written = modelling.write_forecast(report, f"{new_output_dir(spark, 'store_forecast_horizon')}/report", keys)
+    data.release()
+    return written
+
+
+def financial_outlook(spark: SparkSession, data_dir: str, budget: ModelBudget = FULL_BUDGET) -> DataFrame:
+    """Monthly revenue, cogs and gross profit per region, history and forecast side by side."""
+    month = F.trunc("day", "month").cast("date").alias("month")
+    past = store_daily_totals(spark, data_dir).select(
+        "store_id", F.col("sale_date").alias("day"), F.col("revenue").alias("actual_revenue"),
+        F.col("cogs").alias("actual_cogs"))
+    future = store_forecast_horizon(spark, data_dir, budget).select(
+        "store_id", F.to_date("forecast_date").alias("day"), F.col("revenue").alias("forecast_revenue"),
+        F.col("cogs").alias("forecast_cogs"))
+    regions = side_io.read_stores(spark, table_path(data_dir, "stores")).select("store_id", "region_code")
+    sums = past.unionByName(future, allowMissingColumns=True).join(regions, "store_id", "left").groupBy(
+        "region_code", month).agg(
+            F.count_distinct("store_id").alias("stores"),
+            *[F.sum(c).alias(c) for c in ("actual_revenue", "actual_cogs", "forecast_revenue", "forecast_cogs")])
+    return sums.select(
+        "region_code", "month", "stores", "actual_revenue", "actual_cogs",
+        (F.col("actual_revenue") - F.col("actual_cogs")).alias("actual_profit"), "forecast_revenue", "forecast_cogs",
+        (F.col("forecast_revenue") - F.col("forecast_cogs")).alias("forecast_profit"))
+
+
+# What a linear forecast of the chain can know of a future day.
+CALENDAR_FEATURES = ["day_of_week", "day_of_month", "month", "year", "is_weekend", "active_promos_count",
+                     "is_promo_active", "is_payday", "is_double_day", "is_christmas"]
+
+
+def custom_model_forecast(spark: SparkSession, data_dir: str, learners: dict | None = None) -> DataFrame:
+    """The chain's daily forecast by the caller's regressor per target, least squares by default; written as CSV."""
+    inputs = Inputs(spark, data_dir)
+    totals = history.summed_daily(inputs.clean(), []).select("sale_date", "revenue", "cogs")
+    timeline = _append_horizon(repair.fill_date_gaps(totals, []), inputs.calendar(), [])
+    day = F.col("sale_date")
+    known = signals.promotion_features(timeline, signals.daily_promotions(inputs.promotions())).withColumns(
+        {**calendar_columns(day), **event_columns(day)})
+    learners = learners or {t: LinearRegression(solver="normal") for t in ("revenue", "cogs")}
+    report = modelling.forecast_with(known, learners, CALENDAR_FEATURES)
+    return modelling.write_forecast(report, f"{new_output_dir(spark, 'custom_model_forecast')}/report", [])
+
+
 def end_to_end_forecast(spark: SparkSession, data_dir: str,
                         budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """Repair, features, tuning, champions and horizon forecast; every stage written."""
@@ -557,40 +598,68 @@ def explain_champion(spark: SparkSession, data_dir: str,
 MERGE_CUTOFF = "2023-07-01 00:00:00"
 
 
-def _stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
-    """Folder and file filter that stream a table kept as a folder of files or as one file."""
+# Bytes of input for each bucket that a stored table's months are cut into.
+BUCKET_BYTES = 64 << 30
+
+
+def _stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, dict]:
+    """Folder that streams a table kept as a folder of files or as one file, and options that go with it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    options = {"buckets": 1 + files.getContentSummary(path).getLength() // BUCKET_BYTES}
     if files.getFileStatus(path).isDirectory():
-        return path.toString(), None
-    return data_dir, path.getName()
+        return path.toString(), options
+    return data_dir, options | {"file_glob": path.getName()}
 
 
 def stream_sales_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest version per store, product and day, maintained from the streamed feed."""
-    folder, file_glob = _stream_source(spark, data_dir, "daily_revenue")
-    return streams.stream_sales_latest(spark, folder, new_output_dir(spark, "stream_sales_latest"), file_glob=file_glob)
+    folder, options = _stream_source(spark, data_dir, "daily_revenue")
+    return streams.stream_sales_latest(spark, folder, new_output_dir(spark, "stream_sales_latest"), **options)
 
 
 def merge_sales_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest-version table built before a cutoff, then upserted with later records."""
-    return streams.merge_sales_updates(spark, Inputs(spark, data_dir).feed(),
-                                       new_output_dir(spark, "merge_sales_updates"), MERGE_CUTOFF)
+    """Latest-version table built before a cutoff, then updated with later records."""
+    _folder, options = _stream_source(spark, data_dir, "daily_revenue")
+    return streams.merge_sales_updates(spark, Inputs(spark, data_dir).feed(), new_output_dir(spark, "merge_sales_updates"),
+                                       MERGE_CUTOFF, options["buckets"])
+
+
+def refresh_feature_table(spark: SparkSession, data_dir: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:
+    """The feature table stored before a cutoff, brought up to date with later sales and sessions.
+
+    A late sale can change lags, gap filling and caps over its whole series, so every
+    series that the new rows name is computed again, and only those.
+    """
+    inputs, out = Inputs(spark, data_dir), new_output_dir(spark, "refresh_feature_table")
+    _folder, options = _stream_source(spark, data_dir, "daily_revenue")
+    feed, sessions, cut = inputs.feed(), inputs.web_sessions(), F.lit(cutoff).cast("timestamp_ntz")
+    write_table(feed_io.distinct_records(feed_io.quarantined_records(feed)), f"{out}/quarantine")
+    before = inputs.feature_table(feed.where(F.col("ingested_at") < cut), sessions.where(F.col("recorded_at") < cut))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in before.schema.fields)
+    table = KeyedTable(spark, f"{out}/features", schema, SERIES, buckets=max(8, 8 * options["buckets"]))
+    table.update(before, replace_by_key(SERIES))
+    named = cut_lineage(
+        feed.where((F.col("ingested_at") >= cut) & F.col("sale_date").isNotNull()).select(*SERIES)
+        .union(sessions.where(F.col("recorded_at") >= cut).select(*SERIES)).distinct())
+    fresh = inputs.feature_table(feed.join(named, SERIES, "left_semi"), sessions.join(named, SERIES, "left_semi"))
+    table.update(fresh, replace_by_key(SERIES))
+    return table.read()
 
 
 def stream_store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily revenue and cogs from latest versions, maintained from the stream."""
-    folder, file_glob = _stream_source(spark, data_dir, "daily_revenue")
-    return streams.stream_store_daily_revenue(spark, folder, new_output_dir(spark, "stream_store_daily_revenue"), file_glob=file_glob)
+    folder, options = _stream_source(spark, data_dir, "daily_revenue")
+    return streams.stream_store_daily_revenue(spark, folder, new_output_dir(spark, "stream_store_daily_revenue"), **options)
 
 
 def stream_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sessions and channels per series, maintained from the streamed tracker table."""
-    folder, file_glob = _stream_source(spark, data_dir, "web_sessions")
-    return streams.stream_traffic_daily(spark, folder, new_output_dir(spark, "stream_traffic_daily"), file_glob=file_glob)
+    folder, options = _stream_source(spark, data_dir, "web_sessions")
+    return streams.stream_traffic_daily(spark, folder, new_output_dir(spark, "stream_traffic_daily"), **options)
 
 
 def stream_inventory_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' most recent snapshot totals, maintained from the streamed snapshots."""
-    folder, file_glob = _stream_source(spark, data_dir, "stock_snapshots")
-    return streams.stream_inventory_latest(spark, folder, new_output_dir(spark, "stream_inventory_latest"), file_glob=file_glob)
+    folder, options = _stream_source(spark, data_dir, "stock_snapshots")
+    return streams.stream_inventory_latest(spark, folder, new_output_dir(spark, "stream_inventory_latest"), **options)

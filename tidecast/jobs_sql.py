@@ -383,3 +383,21 @@ STREAM_INVENTORY_LATEST_SQL = _with(INVENTORY_CTE) + """SELECT t.store_id, t.pro
   t.total_stock_on_hand, t.total_stockouts
 FROM inv_totals t JOIN (SELECT store_id, product_id, max(snapshot_date) AS d FROM inv_totals GROUP BY 1, 2) m
   ON t.store_id = m.store_id AND t.product_id = m.product_id AND t.snapshot_date = m.d"""
+REFRESH_FEATURE_TABLE_SQL = BUILD_FEATURE_TABLE_SQL
+
+PROMOTION_UPLIFT_SQL = _with(HISTORY_CTES) + """,
+usable AS (SELECT lower(trim(promo_type)) AS promo_type, start_date, end_date FROM promotions
+  WHERE promo_id IS NOT NULL AND start_date <= end_date),
+days AS (SELECT store_id, product_id, sale_date, revenue, isodow(sale_date) AS wd,
+         EXISTS (SELECT 1 FROM usable u WHERE c.sale_date BETWEEN u.start_date AND u.end_date) AS promoted
+  FROM clean c WHERE revenue IS NOT NULL),
+control AS (SELECT store_id, product_id, wd, avg(revenue) AS value FROM days WHERE NOT promoted GROUP BY 1, 2, 3),
+compared AS (SELECT t.promo_type, d.revenue, k.value
+  FROM (SELECT DISTINCT promo_type FROM usable) t
+  JOIN days d ON EXISTS (SELECT 1 FROM usable u WHERE u.promo_type = t.promo_type
+                         AND d.sale_date BETWEEN u.start_date AND u.end_date)
+  LEFT JOIN control k ON k.store_id = d.store_id AND k.product_id = d.product_id AND k.wd = d.wd)
+SELECT t.promo_type, count(c.value) AS matched_days, count(c.revenue) - count(c.value) AS unmatched_days,
+  avg(c.revenue) FILTER (WHERE c.value IS NOT NULL) AS promo_revenue, avg(c.value) AS control_revenue,
+  avg(c.revenue) FILTER (WHERE c.value IS NOT NULL) / nullif(avg(c.value), 0) - 1 AS uplift
+FROM (SELECT DISTINCT promo_type FROM usable) t LEFT JOIN compared c USING (promo_type) GROUP BY 1"""

@@ -18,9 +18,8 @@ MODEL_FEATURES = [
     "revenue_diff_1", "revenue_diff_7", "revenue_acceleration",
     "weekend_x_payday", "promo_x_weekend", "sessions_per_dayofweek",
 ]
-# Features that are categories rather than quantities (kept as numbers; the
-# trees split them by order, and the tag travels as column metadata).
-CATEGORICAL_FEATURES = ["day_of_week", "month", "year"]
+# Features that trees split as unordered categories, with the number of codes from 0 on.
+CATEGORIES = {"day_of_week": 7, "month": 13, "is_weekend": 2, "is_promo_active": 2, "is_payday": 2}
 
 
 def model_matrix(labelled: DataFrame, keys: Sequence[str] = SERIES, features=MODEL_FEATURES,
@@ -38,6 +37,5 @@ def model_matrix(labelled: DataFrame, keys: Sequence[str] = SERIES, features=MOD
     for f in features:
         x = F.col(f).cast("double")
         median = F.percentile(F.when(train, x), 0.5).over(by_series)
-        meta = {"categorical": f in CATEGORICAL_FEATURES}
-        cols.append(F.coalesce(x, median, F.lit(0.0)).alias(f, metadata=meta))
+        cols.append(F.coalesce(x, median, F.lit(0.0)).alias(f))
     return labelled.select(*keys, "sale_date", "split", *targets, *cols)

@@ -139,7 +139,7 @@ def winsorize(
     cols = []
     for c in history.columns:
         if c in targets:
-            q = F.percentile(F.col(c), quantile).over(by_series)
+            q = F.percentile(F.when(F.col("_capped"), F.col(c)), quantile).over(by_series)
             cols.append(F.when(F.col("_capped") & (F.col(c) > q), q).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))

@@ -132,3 +132,32 @@ def interaction_columns() -> dict:
         "promo_x_weekend": (F.col("is_promo_active") * F.col("is_weekend")).cast("int"),
         "sessions_per_dayofweek": (F.col("sessions_lag_1") / (F.col("day_of_week") + 1)).cast("double"),
     }
+
+
+def promotion_uplift(clean: DataFrame, promos: DataFrame, keys: Sequence[str] = SERIES,
+                     date_col: str = "sale_date") -> DataFrame:
+    """Per promotion type, revenue on its days against promotion-free days.
+
+    A day's control value is the mean revenue of the same series on the same weekday
+    over days without any promotion; days of a series that has none count as
+    unmatched.  Types that differ in case or outer blanks are one, and a day counts
+    once per type however many promotions cover it.
+    """
+    usable = promos.select("promo_id", "start_date", "end_date", F.lower(F.trim("promo_type")).alias("promo_type")).where(
+        "promo_id is not null and start_date <= end_date")
+    by_day = usable.select("promo_type", F.explode(F.sequence("start_date", "end_date")).alias("_day")).groupBy(
+        "_day").agg(F.collect_set("promo_type").alias("_types"))
+    days = clean.where(F.col("revenue").isNotNull())
+    days = days.join(broadcast_if_small(by_day), days[date_col] == by_day["_day"], "left")
+    weekday = Window.partitionBy(*keys, F.weekday(date_col))
+    control = F.avg(F.when(F.col("_types").isNull(), F.col("revenue"))).over(weekday)
+    compared = days.select("revenue", "_types", control.alias("_control")).select(
+        F.explode("_types").alias("promo_type"), "revenue", "_control")
+    matched = F.col("_control").isNotNull()
+    scores = compared.groupBy("promo_type").agg(
+        F.count_if(matched).alias("matched_days"), F.count_if(~matched).alias("unmatched_days"),
+        F.avg(F.when(matched, F.col("revenue"))).alias("promo_revenue"), F.avg("_control").alias("control_revenue"))
+    return usable.select("promo_type").distinct().join(scores, "promo_type", "left").select(
+        "promo_type", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("matched_days", "unmatched_days")],
+        "promo_revenue", "control_revenue",
+        (F.try_divide("promo_revenue", "control_revenue") - 1).alias("uplift"))

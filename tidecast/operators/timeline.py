@@ -10,24 +10,15 @@ from pyspark.sql import functions as F
 SERIES = ("store_id", "product_id")
 TARGETS = ("revenue", "cogs")
 
-# Longest forecast calendar accepted (about 270 years of days).  The calendar
-# travels with the plan as one array, so its size is checked, not assumed.
-MAX_HORIZON_DAYS = 100_000
 
-
-def horizon_dates(calendar: DataFrame, date_col: str = "forecast_date",
-                  max_days: int = MAX_HORIZON_DAYS) -> Column:
+def horizon_dates(calendar: DataFrame, date_col: str = "forecast_date") -> Column:
     """The distinct calendar dates, sorted, as one array value.
 
     It is an uncorrelated scalar subquery: Spark evaluates it once and ships
     the array with the tasks, so attaching the calendar to every series needs
-    neither a join nor a product of tables.  A calendar longer than
-    ``max_days`` fails the query instead of growing the plan without bound.
+    neither a join nor a product of tables.  It holds one entry per distinct day.
     """
-    arr = calendar.where(F.col(date_col).isNotNull()).select(
-        F.array_sort(F.collect_set(date_col))).scalar()
-    return F.when(F.size(arr) <= max_days, arr).otherwise(
-        F.raise_error(F.lit(f"forecast calendar longer than {max_days} days")))
+    return calendar.where(F.col(date_col).isNotNull()).select(F.array_sort(F.collect_set(date_col))).scalar()
 
 
 def append_horizon(

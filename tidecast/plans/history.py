@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.operators.repair import clip_negatives, fill_date_gaps, latest_versions, winsorize
+from tidecast.functions.stats import adjusted_skewness
+from tidecast.functions.versions import version_key
+from tidecast.operators.repair import clip_negatives, fill_date_gaps, latest_versions, spike_verdict, winsorize
 from tidecast.sources.feed import usable_records
 
 SERIES = ("store_id", "product_id")
@@ -48,3 +50,33 @@ def summed_daily(history: DataFrame, keys: Sequence[str], date_col: str = "sale_
     return history.groupBy(*keys, date_col).agg(
         F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"),
         F.count(F.lit(1)).cast("long").alias(count_name))
+
+
+def series_profile(usable: DataFrame, keys: Sequence[str] = SERIES, date_col: str = "sale_date") -> DataFrame:
+    """One triage row per series: continuity, repeats, negatives, spikes, skewness, lateness, NULLs.
+
+    The records are read once.  What each day contributes to the counts is carried
+    through the repair as further columns, which are zero on added days.
+    """
+    late = F.col("ingested_at") > F.col(date_col).cast("timestamp_ntz") + F.expr("INTERVAL 2 DAYS")
+    days = usable.withColumn("_version", version_key()).groupBy(*keys, date_col).agg(
+        F.max_by("revenue", "_version").alias("revenue"), F.max_by("cogs", "_version").alias("cogs"),
+        F.count(F.lit(1)).alias("_rows"), F.count_distinct(F.when(late, F.col("record_id"))).alias("_late"))
+    counts = {
+        "_present": F.lit(1),
+        "_negative": F.coalesce(F.col("revenue") < 0, F.lit(False)).cast("int"),
+        "_null": (F.col("revenue").isNull() | F.col("cogs").isNull()).cast("int"),
+    }
+    filled = fill_date_gaps(days.withColumns(counts), keys, date_col, ("revenue", "_rows", "_late", *counts))
+    clipped = clip_negatives(filled, ("revenue",)).withColumn("_kept", F.col("revenue"))
+
+    def total(name: str):
+        return F.sum(name).cast("long")
+
+    return winsorize(clipped, keys, targets=("_kept",)).groupBy(*keys).agg(
+        F.min(date_col).alias("first_date"), F.max(date_col).alias("last_date"),
+        (F.count(F.lit(1)) - total("_present")).alias("missing_days"),
+        (total("_rows") - total("_present")).alias("duplicate_rows"),
+        total("_negative").alias("negative_revenue"), spike_verdict().alias("is_outlier"),
+        adjusted_skewness(F.col("_kept")).alias("revenue_skew"),
+        total("_late").alias("late_records"), total("_null").alias("null_targets"))

@@ -1,20 +1,18 @@
 """Streaming and incremental jobs over the sales feed and side tables.
 
-Each stream reads its table with the declared schema through the file
-source, processes micro-batches with ``foreachBatch`` and keeps its result in
-a partitioned Parquet table under the run's folder.  Progress lives in the
-stream's checkpoint, and every per-batch write is an idempotent upsert, so a
-stop, a restart or a replayed batch leaves the same final table.
+Each stream reads its table with the declared schema through the file source and
+works every micro-batch into a :class:`KeyedTable` under the run's folder.  Progress
+lives in the stream's checkpoint beside the table, and the table knows the last batch
+it holds, so a stop, a restart or a replayed batch leaves the same final table.  No
+running sums are kept in streaming state, which would grow with every key and day.
 
 * latest versions: incoming records are merged by version key (greatest
   ``ingested_at``, then ``record_id``) - late records and restatements win
   exactly when they are newer;
 * store daily revenue: the latest-version table is updated first, then the
-  touched (store, day) totals are recomputed from it, so a restatement
-  replaces its predecessor's contribution;
-* daily traffic and latest inventory: Spark's stateful streaming aggregation
-  keeps the running sums (exactly once through the checkpoint), and each batch
-  replaces the touched rows with their new absolute values.
+  touched (store, day) totals are recomputed from its touched months, so a
+  restatement replaces its predecessor's contribution;
+* daily traffic and latest inventory: each batch's sums are added to the stored ones.
 """
 
 from __future__ import annotations
@@ -25,12 +23,16 @@ from pyspark.sql import functions as F
 from tidecast.functions.versions import version_key
 from tidecast.sources.feed import clean_values
 from tidecast.sources.tables import SALES_FEED, STOCK_SNAPSHOTS, WEB_SESSIONS
-from tidecast.streaming.tables import (
-    PART, key_bucket_part, month_bucket_part, read_table, replace_by_key, upsert,
-)
+from tidecast.streaming.tables import KeyedTable, replace_by_key
 
 SERIES = ["store_id", "product_id"]
-LATEST_COLUMNS = ["store_id", "product_id", "sale_date", "record_id", "revenue", "cogs", "ingested_at"]
+LATEST_SCHEMA = ("store_id bigint, product_id bigint, sale_date date, record_id bigint, revenue double, "
+                 "cogs double, ingested_at timestamp_ntz")
+STORE_DAILY_SCHEMA = "store_id bigint, sale_date date, revenue double, cogs double, products bigint"
+TRAFFIC_SCHEMA = ("store_id bigint, product_id bigint, visit_date date, sessions bigint, "
+                  "channel_names array<string>")
+INVENTORY_SCHEMA = ("store_id bigint, product_id bigint, latest_snapshot date, total_stock_on_hand bigint, "
+                    "total_stockouts bigint")
 
 
 def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
@@ -44,34 +46,33 @@ def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
     return reader.parquet(folder)
 
 
-def run_to_end(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
+def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
     """Process everything available now in micro-batches, then stop."""
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+    query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 # Latest versions ---------------------------------------------------------------
 
-def _latest_per_key(rows: DataFrame) -> DataFrame:
-    key = ["store_id", "product_id", "sale_date"]
-    return rows.withColumn("_v", version_key()).groupBy(*key, PART).agg(
-        *[F.max_by(c, "_v").alias(c) for c in ("record_id", "revenue", "cogs", "ingested_at")]
-    ).select(*LATEST_COLUMNS, PART)
+def latest_per_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_v", version_key()).groupBy(*SERIES, "sale_date").agg(
+        *[F.max_by(c, "_v").alias(c) for c in ("record_id", "revenue", "cogs", "ingested_at")])
 
 
-def merge_newer(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+def merge_newer(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge rule of the latest-version table: per key the newest version wins,
     whichever side it comes from."""
-    return _latest_per_key(existing.unionByName(incoming))
+    return latest_per_key(stored.unionByName(incoming))
 
 
-def upsert_latest(records: DataFrame, path: str, buckets: int) -> DataFrame:
-    """Upsert usable records into the latest-version table; returns their keys."""
-    usable = clean_values(records.where(F.col("sale_date").isNotNull())).select(*LATEST_COLUMNS)
-    incoming = _latest_per_key(usable.withColumn(PART, month_bucket_part("sale_date", SERIES, buckets)))
-    upsert(incoming, path, merge_newer)
-    return incoming.select("store_id", "product_id", "sale_date")
+def latest_table(spark: SparkSession, path: str, buckets: int) -> KeyedTable:
+    return KeyedTable(spark, path, LATEST_SCHEMA, SERIES, "sale_date", buckets)
+
+
+def usable_versions(records: DataFrame) -> DataFrame:
+    """The latest version per key among the records of one batch that have a date."""
+    return latest_per_key(clean_values(records.where(F.col("sale_date").isNotNull())))
 
 
 def quarantine_batch(records: DataFrame, path: str, batch_id: int) -> None:
@@ -81,117 +82,105 @@ def quarantine_batch(records: DataFrame, path: str, batch_id: int) -> None:
 
 
 def stream_sales_latest(spark: SparkSession, feed_folder: str, out_dir: str, *, file_glob: str | None = None,
-                        max_files_per_trigger: int | None = None, buckets: int = 8) -> DataFrame:
+                        max_files_per_trigger: int | None = None, buckets: int = 1) -> DataFrame:
     """Keep the latest version of each store, product and day of a streamed feed."""
-    table, quarantine = f"{out_dir}/latest", f"{out_dir}/quarantine"
+    latest = latest_table(spark, f"{out_dir}/latest", buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        quarantine_batch(batch, quarantine, batch_id)
-        upsert_latest(batch, table, buckets)
+        quarantine_batch(batch, f"{out_dir}/quarantine", batch_id)
+        latest.update(usable_versions(batch), merge_newer, batch_id)
 
     run_to_end(read_stream(spark, feed_folder, SALES_FEED, file_glob, max_files_per_trigger),
                handle, f"{out_dir}/_checkpoint")
-    return read_table(spark, table, LATEST_COLUMNS)
+    return latest.read()
 
 
 def merge_sales_updates(spark: SparkSession, feed: DataFrame, out_dir: str, cutoff: str,
-                        buckets: int = 8) -> DataFrame:
+                        buckets: int = 1) -> DataFrame:
     """Build the latest-version table from records loaded before ``cutoff``,
     then merge the later records into it as one update batch."""
-    table = f"{out_dir}/latest"
+    latest = latest_table(spark, f"{out_dir}/latest", buckets)
     before = F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz")
     clean_values(feed.where(F.col("sale_date").isNull())).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    upsert_latest(feed.where(before), table, buckets)
-    upsert_latest(feed.where(~before), table, buckets)
-    return read_table(spark, table, LATEST_COLUMNS)
+    latest.update(usable_versions(feed.where(before)), merge_newer)
+    latest.update(usable_versions(feed.where(~before)), merge_newer)
+    return latest.read()
 
 
 # Store daily revenue -------------------------------------------------------------
 
-STORE_DAILY_COLUMNS = ["store_id", "sale_date", "revenue", "cogs", "products"]
-
-
 def stream_store_daily_revenue(spark: SparkSession, feed_folder: str, out_dir: str, *,
                                file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                               buckets: int = 8) -> DataFrame:
+                               buckets: int = 1) -> DataFrame:
     """Per store and day, revenue and cogs summed over the latest versions of its products."""
-    latest_path, totals_path = f"{out_dir}/latest", f"{out_dir}/store_daily"
+    latest = latest_table(spark, f"{out_dir}/latest", buckets)
+    totals = KeyedTable(spark, f"{out_dir}/store_daily", STORE_DAILY_SCHEMA, ["store_id"], "sale_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         quarantine_batch(batch, f"{out_dir}/quarantine", batch_id)
-        touched = upsert_latest(batch, latest_path, buckets).select("store_id", "sale_date").distinct()
-        fresh = (spark.read.parquet(latest_path)
-                 .join(touched, ["store_id", "sale_date"], "left_semi")
-                 .groupBy("store_id", "sale_date").agg(
-                     F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"),
-                     F.count(F.lit(1)).cast("long").alias("products"))
-                 .withColumn(PART, month_bucket_part("sale_date", ["store_id"], buckets)))
-        upsert(fresh, totals_path, replace_by_key(["store_id", "sale_date"]))
+        latest.update(usable_versions(batch), merge_newer, batch_id)
+        # Taken from the batch itself, so that a replay still finds what to total.
+        touched = batch.where(F.col("sale_date").isNotNull()).select("store_id", "sale_date").distinct()
+        months = [r[0] for r in touched.select(F.date_format("sale_date", "yyyy-MM")).distinct().collect()]
+        fresh = latest.read(months).join(touched, ["store_id", "sale_date"], "left_semi").groupBy(
+            "store_id", "sale_date").agg(
+                F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"),
+                F.count(F.lit(1)).alias("products"))
+        totals.update(fresh, replace_by_key(["store_id", "sale_date"]), batch_id)
 
     run_to_end(read_stream(spark, feed_folder, SALES_FEED, file_glob, max_files_per_trigger),
                handle, f"{out_dir}/_checkpoint")
-    return read_table(spark, totals_path, STORE_DAILY_COLUMNS)
+    return totals.read()
 
 
 # Daily traffic -------------------------------------------------------------------
 
-TRAFFIC_COLUMNS = ["store_id", "product_id", "visit_date", "sessions", "channels"]
+def add_traffic(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merge rule: sessions add up (NULL while all are), channel names are pooled."""
+    return stored.unionByName(incoming).groupBy(*SERIES, "visit_date").agg(
+        F.sum("sessions").alias("sessions"),
+        F.array_distinct(F.flatten(F.collect_list("channel_names"))).alias("channel_names"))
 
 
 def stream_traffic_daily(spark: SparkSession, sessions_folder: str, out_dir: str, *,
                          file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                         buckets: int = 8) -> DataFrame:
+                         buckets: int = 1) -> DataFrame:
     """Daily sessions and distinct channels per series; late reports included."""
-    table = f"{out_dir}/traffic_daily"
-    key = ["store_id", "product_id", "visit_date"]
-    stream = read_stream(spark, sessions_folder, WEB_SESSIONS, file_glob, max_files_per_trigger)
-    running = stream.groupBy(*key).agg(
-        F.sum("sessions").alias("sessions"),
-        F.collect_set(F.lower(F.trim("channel"))).alias("_channels"))
+    daily = KeyedTable(spark, f"{out_dir}/traffic_daily", TRAFFIC_SCHEMA, SERIES, "visit_date", buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*key, F.col("sessions").cast("long").alias("sessions"),
-                            F.size("_channels").cast("long").alias("channels"),
-                            month_bucket_part("visit_date", SERIES, buckets).alias(PART))
-        upsert(rows, table, replace_by_key(key))
+        sums = batch.groupBy(*SERIES, "visit_date").agg(
+            F.sum("sessions").alias("sessions"),
+            F.collect_set(F.lower(F.trim("channel"))).alias("channel_names"))
+        daily.update(sums, add_traffic, batch_id)
 
-    run_to_end(running, handle, f"{out_dir}/_checkpoint", output_mode="update")
-    return read_table(spark, table, TRAFFIC_COLUMNS)
+    run_to_end(read_stream(spark, sessions_folder, WEB_SESSIONS, file_glob, max_files_per_trigger),
+               handle, f"{out_dir}/_checkpoint")
+    return daily.read().select(*SERIES, "visit_date", "sessions",
+                               F.size("channel_names").cast("long").alias("channels"))
 
 
 # Latest inventory ------------------------------------------------------------------
 
-INVENTORY_COLUMNS = ["store_id", "product_id", "latest_snapshot", "total_stock_on_hand", "total_stockouts"]
-
-
-def merge_later_snapshot(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per series keep the later snapshot; on the same date the incoming totals
-    (absolute values from the running aggregate) win."""
-    rank = (F.datediff("latest_snapshot", F.lit("1970-01-01").cast("date")).cast("long") * 2
-            + F.col("_incoming"))
-    both = existing.withColumn("_incoming", F.lit(0)).unionByName(incoming.withColumn("_incoming", F.lit(1)))
-    return both.withColumn("_rank", rank).groupBy(*SERIES).agg(
-        *[F.max_by(c, "_rank").alias(c) for c in INVENTORY_COLUMNS[2:] + [PART]])
+def newest_totals(rows: DataFrame) -> DataFrame:
+    """Per series, its latest snapshot date and the totals summed over the rows of that date."""
+    totals = ["total_stock_on_hand", "total_stockouts"]
+    return rows.groupBy(*SERIES, "latest_snapshot").agg(*[F.sum(t).alias(t) for t in totals]).groupBy(*SERIES).agg(
+        *[F.max_by(t, "latest_snapshot").alias(t) for t in totals], F.max("latest_snapshot").alias("latest_snapshot"))
 
 
 def stream_inventory_latest(spark: SparkSession, snapshots_folder: str, out_dir: str, *,
                             file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                            buckets: int = 8) -> DataFrame:
+                            buckets: int = 1) -> DataFrame:
     """Each series' most recent snapshot date with its stock and stockout totals."""
-    table = f"{out_dir}/inventory_latest"
-    stream = read_stream(spark, snapshots_folder, STOCK_SNAPSHOTS, file_glob, max_files_per_trigger)
-    running = stream.groupBy(*SERIES, "snapshot_date").agg(
-        F.coalesce(F.sum("stock_on_hand"), F.lit(0)).cast("long").alias("total_stock_on_hand"),
-        F.coalesce(F.sum("stockout_flag"), F.lit(0)).cast("long").alias("total_stockouts"))
+    newest = KeyedTable(spark, f"{out_dir}/inventory_latest", INVENTORY_SCHEMA, SERIES, buckets=buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.withColumn("_d", F.datediff("snapshot_date", F.lit("1970-01-01").cast("date"))) \
-            .groupBy(*SERIES).agg(
-                F.max("snapshot_date").alias("latest_snapshot"),
-                F.max_by("total_stock_on_hand", "_d").alias("total_stock_on_hand"),
-                F.max_by("total_stockouts", "_d").alias("total_stockouts"))
-        upsert(newest.withColumn(PART, key_bucket_part(SERIES, buckets)).select(*INVENTORY_COLUMNS, PART),
-               table, merge_later_snapshot)
-
-    run_to_end(running, handle, f"{out_dir}/_checkpoint", output_mode="update")
-    return read_table(spark, table, INVENTORY_COLUMNS)
+        counted = batch.select(*SERIES, F.col("snapshot_date").alias("latest_snapshot"),
+                               F.coalesce("stock_on_hand", F.lit(0)).cast("long").alias("total_stock_on_hand"),
+                               F.coalesce("stockout_flag", F.lit(0)).cast("long").alias("total_stockouts"))
+        newest.update(newest_totals(counted), lambda stored, rows: newest_totals(stored.unionByName(rows)), batch_id)
+
+    run_to_end(read_stream(spark, snapshots_folder, STOCK_SNAPSHOTS, file_glob, max_files_per_trigger),
+               handle, f"{out_dir}/_checkpoint")
+    return newest.read()

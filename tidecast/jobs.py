@@ -78,8 +78,8 @@ class Inputs:
             timeline, self.promotions(), signals.daily_sessions(self.web_sessions() if sessions is None else sessions),
             signals.inventory_totals(self.snapshots()))
 
-    def store_feature_table(self) -> DataFrame:
-        keys = ["store_id"]
+    def summed_feature_table(self, keys: list[str]) -> DataFrame:
+        """The features of series summed by ``keys``; without keys, those of the whole chain."""
         totals = history.summed_daily(self.clean(), keys).select(*keys, "sale_date", "revenue", "cogs")
         timeline = features.build_timeline(repair.fill_date_gaps(totals, keys), self.calendar(), keys)
         return features.enrich_timeline(
@@ -285,7 +285,7 @@ def store_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with stores as series, written."""
     out = new_output_dir(spark, "store_feature_table")
-    return write_table(Inputs(spark, data_dir).store_feature_table(), f"{out}/features")
+    return write_table(Inputs(spark, data_dir).summed_feature_table(["store_id"]), f"{out}/features")
 
 
 def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,6 +401,12 @@ def _model_data(spark: SparkSession, data_dir: str) -> modelling.ModelData:
     return modelling.ModelData(Inputs(spark, data_dir).model_matrix())
 
 
+def _summed_data(table: DataFrame, keys: list[str]) -> modelling.ModelData:
+    """Model data of summed series, in which a target without a value counts as no sales."""
+    labelled = splits.holdout_split(table.fillna(0.0, ["revenue", "cogs"]), HOLDOUT_CUT)
+    return modelling.ModelData(matrix.model_matrix(labelled, keys), keys=keys)
+
+
 def fit_boosted_trees(spark: SparkSession, data_dir: str,
                       budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """Validation-day predictions in money of each default preset, per target."""
@@ -469,9 +475,7 @@ def store_forecast_horizon(spark: SparkSession, data_dir: str,
                            budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """Revenue and cogs forecasts of every store's summed series, for planning stock; written as CSV."""
     keys = ["store_id"]
-    # Targets without a value count as no sales.
-    table = Inputs(spark, data_dir).store_feature_table().fillna(0.0, ["revenue", "cogs"])
-    data = modelling.ModelData(matrix.model_matrix(splits.holdout_split(table, HOLDOUT_CUT), keys), keys=keys)
+    data = _summed_data(Inputs(spark, data_dir).summed_feature_table(keys), keys)
     report, _s, _m = modelling.forecast(data, None, budget)
     written = modelling.write_forecast(report, f"{new_output_dir(spark, 'store_forecast_horizon')}/report", keys)
     data.release()
@@ -498,6 +502,63 @@ def financial_outlook(spark: SparkSession, data_dir: str, budget: ModelBudget =
         (F.col("forecast_revenue") - F.col("forecast_cogs")).alias("forecast_profit"))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, cut: str = HOLDOUT_CUT,
+                      budget: ModelBudget = FULL_BUDGET) -> DataFrame:
+    """Errors of the one-pass forecast by days ahead, had it been made on the eve of ``cut``.
+
+    Features and models see no sale, session or snapshot from ``cut`` on; the
+    history since then is what they are scored on.
+    """
+    inputs, first_day = Inputs(spark, data_dir), F.lit(cut).cast("date")
+    since = cut_lineage(inputs.clean().where(F.col("sale_date") >= first_day))
+    days = since.select(F.col("sale_date").alias("forecast_date")).distinct()
+    before = history.clean_sales_history(inputs.feed().where(F.col("sale_date") < first_day))
+    table = features.enrich_timeline(
+        features.build_timeline(before, days), inputs.promotions(),
+        signals.daily_sessions(inputs.web_sessions().where(F.col("visit_date") < first_day)),
+        signals.inventory_totals(inputs.snapshots().where(F.col("snapshot_date") < first_day)))
+    data = modelling.ModelData(matrix.model_matrix(splits.holdout_split(table, cut)))
+    report, _s, _m = modelling.forecast(data, None, budget)
+    errors = write_table(modelling.accuracy_by_days_ahead(report, since, cut),
+                         f"{new_output_dir(spark, 'forecast_backtest')}/errors")
+    data.release()
+    return errors
+
+
+def promotion_plan_forecast(spark: SparkSession, data_dir: str, budget: ModelBudget = FULL_BUDGET) -> DataFrame:
+    """The chain's daily forecast with and without its planned promotions, by the same saved models."""
+    out = new_output_dir(spark, "promotion_plan_forecast")
+    data = _summed_data(Inputs(spark, data_dir).summed_feature_table([]), [])
+    _report, _s, fitted = modelling.forecast(data, None, budget)
+    models = modelling.save_models(fitted, f"{out}/models")
+    days = data.matrix.where("split = 'forecast'")
+    no_promotion = {f: F.lit(0.0) for f in ("active_promos_count", "is_promo_active", "promo_x_weekend")}
+    planned, without = (
+        modelling.score_days(rows, models, []).withColumnsRenamed({c: f"{c}_{plan}" for c in ("revenue", "cogs")})
+        for plan, rows in (("planned", days), ("without", days.withColumns(no_promotion))))
+    counts = days.select(F.date_format("sale_date", "yyyy-MM-dd").alias("forecast_date"),
+                         F.col("active_promos_count").cast("long").alias("active_promos_count"))
+    effects = counts.join(planned, "forecast_date").join(without, "forecast_date").select(
+        F.to_date("forecast_date").alias("forecast_date"), "active_promos_count", "revenue_planned", "revenue_without",
+        (F.col("revenue_planned") - F.col("revenue_without")).alias("revenue_effect"), "cogs_planned", "cogs_without")
+    written = write_table(effects, f"{out}/effects")
+    data.release()
+    return written
+
+
+def company_forecast(spark: SparkSession, data_dir: str, budget: ModelBudget = FULL_BUDGET) -> DataFrame:
+    """The chain as one daily series, forecast by each target's champion; every stage written."""
+    out = new_output_dir(spark, "company_forecast")
+    table = write_table(Inputs(spark, data_dir).summed_feature_table([]), f"{out}/features")
+    data = _summed_data(table, [])
+    board, champions = modelling.select_champions(data, budget)
+    write_table(board, f"{out}/leaderboard")
+    report, _s, _m = modelling.forecast(data, champions, budget, patience=None)
+    written = modelling.write_forecast(report, f"{out}/report", [])
+    data.release()
+    return written
+
+
 # What a linear forecast of the chain can know of a future day.
 CALENDAR_FEATURES = ["day_of_week", "day_of_month", "month", "year", "is_weekend", "active_promos_count",
                      "is_promo_active", "is_payday", "is_double_day", "is_christmas"]

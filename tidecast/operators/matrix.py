@@ -21,6 +21,13 @@ MODEL_FEATURES = [
 # Features that trees split as unordered categories, with the number of codes from 0 on.
 CATEGORIES = {"day_of_week": 7, "month": 13, "is_weekend": 2, "is_promo_active": 2, "is_payday": 2}
 
+# Features known for every day from the date and the promotion calendar, so never missing.
+ALWAYS_KNOWN = {
+    "day_of_week", "day_of_month", "month", "year", "is_weekend", "active_promos_count", "is_promo_active",
+    "is_payday", "is_double_day", "is_christmas", "days_to_payday", "days_to_double_day",
+    "weekend_x_payday", "promo_x_weekend",
+}
+
 
 def model_matrix(labelled: DataFrame, keys: Sequence[str] = SERIES, features=MODEL_FEATURES,
                  targets=("revenue", "cogs")) -> DataFrame:
@@ -36,6 +43,9 @@ def model_matrix(labelled: DataFrame, keys: Sequence[str] = SERIES, features=MOD
     cols = []
     for f in features:
         x = F.col(f).cast("double")
+        if f in ALWAYS_KNOWN:
+            cols.append(x.alias(f))
+            continue
         median = F.percentile(F.when(train, x), 0.5).over(by_series)
         cols.append(F.coalesce(x, median, F.lit(0.0)).alias(f))
     return labelled.select(*keys, "sale_date", "split", *targets, *cols)

@@ -18,10 +18,8 @@ from tidecast.functions.stats import adjusted_skewness
 
 SERIES = ("store_id", "product_id")
 
-# Grid points of the kernel density table and the kernel cut-off in bandwidths:
-# beyond 9 bandwidths a Gaussian kernel is below 3e-18 of its peak.
+# Grid points of the kernel density table.
 DENSITY_POINTS = 200
-KERNEL_REACH = 9.0
 
 
 def target_skewness(clean: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -91,46 +89,26 @@ def target_histogram(clean: DataFrame, keys: Sequence[str] = SERIES, bins: int =
 def target_density(clean: DataFrame, keys: Sequence[str] = SERIES, points: int = DENSITY_POINTS) -> DataFrame:
     """Gaussian kernel density of raw and log1p revenue on a fixed grid per series.
 
-    Bandwidth ``h = s * n^(-1/5)`` (sample deviation s).  Each value adds its
-    kernel only to the grid points within ``KERNEL_REACH`` bandwidths, so the
-    work per value is bounded by the grid size and usually far below it; the
-    contributions are summed by a map-side-combined aggregate.  Series with
-    fewer than two values or no spread give no rows.
+    Bandwidth ``h = s * n^(-1/5)`` (sample deviation s).  A series has at most one
+    value per day, so its values fit in one array, and every grid point sums the
+    kernels of all of them.  Series with fewer than two values or no spread give
+    no rows.
     """
-    vals = _scaled(clean, keys)
     grp = [*keys, "scale"]
-    w = Window.partitionBy(*grp)
-    n = F.count("x").over(w)
-    s = F.stddev_samp("x").over(w)
-    staged = vals.select(*grp, "x", n.alias("n"), s.alias("s"),
-                         F.min("x").over(w).alias("lo"), F.max("x").over(w).alias("hi")
-                         ).where((F.col("n") >= 2) & (F.col("s") > 0))
-    staged = staged.withColumns({
-        "h": F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)),
-        "step": (F.col("hi") - F.col("lo")) / (points - 1),
-    })
-
-    def grid_index(offset):
-        return F.greatest(F.lit(0), F.least(F.lit(points - 1), F.when(F.col("step") == 0, 0).otherwise(
-            F.floor((F.col("x") + offset - F.col("lo")) / F.col("step"))).cast("int")))
-
-    reach = F.lit(KERNEL_REACH) * F.col("h")
-    near = staged.select(
-        *grp, "x", "n", "h", "lo", "hi", "step",
-        F.explode(F.sequence(grid_index(-reach), grid_index(reach) + 1)).alias("grid_index"))
-    near = near.where(F.col("grid_index") <= points - 1)
-    gx = F.col("lo") + F.col("grid_index") * F.col("step")
-    kernel = F.exp(-F.pow((gx - F.col("x")) / F.col("h"), 2) / 2)
-    norm = F.lit(1.0 / math.sqrt(2 * math.pi)) / (F.col("n") * F.col("h"))
-    contrib = near.select(*grp, "grid_index", (kernel * norm).alias("k"))
-    # Every grid point appears even where no value reaches it.
-    grid = staged.groupBy(*grp).agg(F.first("lo").alias("lo"), F.first("hi").alias("hi")).select(
-        *grp, "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index"))
-    sums = contrib.groupBy(*grp, "grid_index").agg(F.sum("k").alias("density"))
-    return grid.join(sums, [*grp, "grid_index"], "left").select(
-        *grp, F.col("grid_index").cast("int").alias("grid_index"),
-        (F.col("lo") + F.col("grid_index") * (F.col("hi") - F.col("lo")) / (points - 1)).alias("x"),
-        F.coalesce("density", F.lit(0.0)).alias("density"))
+    series = _scaled(clean, keys).groupBy(*grp).agg(
+        F.collect_list("x").alias("values"), F.count("x").cast("double").alias("n"), F.stddev_samp("x").alias("s"),
+        F.min("x").alias("lo"), F.max("x").alias("hi")).where("n >= 2 and s > 0")
+    series = series.withColumn("h", F.col("s") * F.pow("n", F.lit(-0.2)))
+    grid = F.transform(F.sequence(F.lit(0), F.lit(points - 1)),
+                       lambda k: F.col("lo") + k * (F.col("hi") - F.col("lo")) / (points - 1))
+
+    def kernels(x):
+        return F.aggregate("values", F.lit(0.0), lambda total, v: total + F.exp(-F.pow((x - v) / F.col("h"), 2) / 2))
+
+    norm = F.lit(math.sqrt(2 * math.pi)) * F.col("n") * F.col("h")
+    curve = F.transform(grid, lambda x, k: F.struct(
+        k.alias("grid_index"), x.alias("x"), (kernels(x) / norm).alias("density")))
+    return series.select(*grp, F.inline(curve))
 
 
 def approx_caps(clipped: DataFrame, keys: Sequence[str] = SERIES, multiplier: float = 20.0,

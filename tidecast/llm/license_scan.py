@@ -60,7 +60,8 @@ def license_scan(docs: DataFrame, licenses: DataFrame | None = None) -> DataFram
     id count together.  ``licenses`` (``license_id``, ``digest``) replaces the
     built-in wordings.
     """
-    known = licenses if licenses is not None else known_licenses(docs.sparkSession)
+    # Only the built-in table is known to be small.
+    known = licenses if licenses is not None else F.broadcast(known_licenses(docs.sparkSession))
     whole = F.array(F.struct(F.col("text").alias("unit"), F.lit(True).alias("whole")))
     lines = F.transform(
         F.split("text", "\n"), lambda line: F.struct(line.alias("unit"), F.lit(False).alias("whole"))
@@ -70,7 +71,7 @@ def license_scan(docs: DataFrame, licenses: DataFrame | None = None) -> DataFram
     found = (
         docs.select("doc_id", F.explode(units).alias("u"))
         .select("doc_id", "u.whole", F.sha2(canonical(F.col("u.unit")), 256).alias("digest"))
-        .join(F.broadcast(known), "digest")
+        .join(known, "digest")
     )
     return found.groupBy("doc_id", "license_id").agg(
         F.max("whole").alias("whole_text"),

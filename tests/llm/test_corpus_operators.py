@@ -170,6 +170,22 @@ def test_page_text_keeps_the_article_only(spark):
         assert story(i, 12) in got[10 + i].text and "News" not in got[10 + i].text and "reserved" not in got[10 + i].text
 
 
+def page_texts(spark, pages):
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in html_text.main_text(rows).orderBy("page_id").collect()]
+
+
+def test_unmarked_pages_lose_the_frame_of_their_site_only(spark):
+    phrase = "at the end of the day it was"
+    own = [f"{story(i, 30)} {phrase} {story(50 + i, 9)}" for i in range(6)]
+    own += [own[0]] * 3  # one article at four addresses, each with a date of its own
+    pages = [(f"http://c.org/{i}", f"<div>Home News Sport About us</div><p>Seen on day {i}</p><p>{t}</p><p>The end {min(i, 5)}</p>")
+             for i, t in enumerate(own)]
+    assert page_texts(spark, pages) == [f"Seen on day {i}\n{t}\nThe end {min(i, 5)}" for i, t in enumerate(own)]
+    twice = [(f"http://d.org/{i}", f"<p>{own[0]}</p>") for i in range(2)]
+    assert page_texts(spark, twice) == [own[0]] * 2
+
+
 def test_toxicity_learns_made_up_insults(spark, nothing):
     rng = np.random.default_rng(5)
     rows = [(i, " ".join([*rng.choice(WORDS, 60), *(["blorp"] if i % 4 == 0 else [])]), None, "", "") for i in range(600)]

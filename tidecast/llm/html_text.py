@@ -2,8 +2,10 @@
 
 Where a page says what is what - navigation, adverts, footers, forms, an article -
 its markup decides.  Text that no markup accounts for, as on pages without an
-article element, goes through a suffix search per host: token runs that recur on
-other pages of the host are boilerplate, and only runs unique to the page stay.
+article element, is compared across the pages of its host: a block that recurs,
+whole, on a good share of them is part of the site's frame and goes.  Phrases inside
+a block never go, nor does text that merely has a copy: pages with the same longest
+block are copies of one story and count as one page.
 Repetition never removes text inside an article, since articles may quote or copy
 one another.
 """
@@ -19,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.llm.common import written
-from tidecast.llm.passages import repeated_spans, without_spans
 
-# A run of this many words that another page of the host repeats is boilerplate.
-BOILERPLATE_WORDS = 5
+# A block is boilerplate if it is on this share of a host's distinct pages, and on this many at least.
+BOILERPLATE_SHARE = 0.3
+BOILERPLATE_PAGES = 3
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -135,6 +137,20 @@ def _blocks(pages: DataFrame) -> DataFrame:
         extract, "page_id long, url string, text string, marked boolean"), "page-blocks")
 
 
+def _boilerplate(pages: DataFrame) -> DataFrame:
+    """``host`` and ``common``, the hashes of the blocks that recur across its ``pages``.
+
+    A host has few of them, since each takes up its share of the pages.
+    """
+    sized = F.transform(F.split("text", "\n"), lambda b: F.struct(F.char_length(b).alias("size"), F.xxhash64(b).alias("block")))
+    stories = pages.select("host", F.array_max(sized)["block"].alias("story"), sized["block"].alias("blocks"))
+    totals = stories.select("host", "story").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("of"))
+    seen = stories.select("host", "story", F.explode("blocks").alias("block")).distinct()
+    often = seen.groupBy("host", "block").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= BOILERPLATE_PAGES)
+    return often.join(totals, "host").where(F.col("n") >= BOILERPLATE_SHARE * F.col("of")).groupBy("host").agg(
+        F.collect_list("block").alias("common"))
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page.
 
@@ -143,14 +159,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     Rows come out one for one.
     """
     blocks = _blocks(pages)
-    unmarked = blocks.where("not marked and text <> ''")
     host = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit(""))
-    cuts = repeated_spans(unmarked, "page_id", "text", F.lower(host), BOILERPLATE_WORDS, BOILERPLATE_WORDS - 2)
-    cuts = cuts.groupBy("doc", "text_key").agg(F.collect_list(F.struct("begin", "end")).alias("cuts"))
-    keyed = unmarked.withColumn("text_key", F.xxhash64("text")).withColumn("doc", F.coalesce("page_id", "text_key"))
-    kept = keyed.join(cuts, ["doc", "text_key"], "left").select(
-        "page_id", "url", F.coalesce(without_spans("text", "cuts"), "text").alias("text"))
-    lines = F.filter(F.transform(F.split("text", "\n"), lambda b: F.trim(b)), lambda b: b != "")
-    kept = kept.withColumn("text", F.array_join(lines, "\n"))
+    unmarked = blocks.where("not marked and text <> ''").withColumn("host", F.lower(host))
+    own = F.filter(F.split("text", "\n"), lambda b: ~F.array_contains("common", F.xxhash64(b)))
+    kept = unmarked.join(_boilerplate(unmarked), "host", "left").select(
+        "page_id", "url", F.when(F.col("common").isNull(), F.col("text")).otherwise(F.array_join(own, "\n")).alias("text"))
     return blocks.where("marked or text = ''").select("page_id", "url", "text").unionByName(kept).withColumn(
         "n_chars", F.char_length("text").cast("long"))

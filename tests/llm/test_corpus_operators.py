@@ -186,6 +186,18 @@ def test_unmarked_pages_lose_the_frame_of_their_site_only(spark):
     assert page_texts(spark, twice) == [own[0]] * 2
 
 
+def test_names_drop_what_they_name_and_no_wrapper_or_heading():
+    kept = ["<html class='nav-open'><body class='has-sidebar search'>{}</body></html>", "<main class='with-sidebar menu'>{}</main>",
+            "<article class='related'>{}</article>", "<div class='has-sidebar'>{}</div>", "<div class='left-sidebar'>{}</div>",
+            "<article><h2 id='related-work'>{}</h2></article>", "<article><h2 id='search'>{}</h2></article>",
+            "<p id='comments'>{}</p>", "<div data-id='search'>{}</div>", "<section id='search-trees'>{}</section>"]
+    for page in kept:
+        assert html_text.page_blocks(page.format("Text"))[0] == ["Text"], page
+    for name in ("ad", "ad-left", "x sidebar", "page-sidebar", "related-posts", "main-menu", "cookie_notice", "comments-area",
+                 "social-share-buttons", "footer-2", "site-header"):
+        assert html_text.page_blocks(f"<div class='{name}'>Out</div><div id='{name.split()[-1]}'>Out</div>Text")[0] == ["Text"], name
+
+
 def test_toxicity_learns_made_up_insults(spark, nothing):
     rng = np.random.default_rng(5)
     rows = [(i, " ".join([*rng.choice(WORDS, 60), *(["blorp"] if i % 4 == 0 else [])]), None, "", "") for i in range(600)]

@@ -31,7 +31,7 @@ MARKUP = re.compile(
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)",
     re.S,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
 DROPPED = RAW | {"head", "nav", "aside", "footer", "form", "button", "select", "menu", "dialog", "svg", "canvas",
@@ -41,13 +41,25 @@ BLOCK = {"address", "article", "blockquote", "body", "caption", "center", "dd",
          "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "legend",
          "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr",
          "ul"} | DROPPED
-# Parts of class, id and role names that mark text outside the article.
-OUTSIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|popup|modal|newsletter"
+# Names of things outside the article, and words that only say where one is or what holds it.
+OUTSIDE_NAME = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|popup|modal|newsletter"
     r"|subscribe|menu\w*|nav|navbar|navigation|breadcrumbs?|sidebar\w*|widget|footer|masthead|site-header"
-    r"|comments?|disqus|respond|replies|share|social|related|recommended|complementary|contentinfo|search)(?:$|[\s_-])",
+    r"|comments?|disqus|respond|replies|share|social|related|recommended|complementary|contentinfo|search)"
+)
+PLACE = (
+    r"(?:site|page|main|header|top|bottom|left|right|primary|secondary|global|mobile|sticky|post|entry|article|container"
+    r"|wrapper|wrap|outer|inner|area|bar|box|block|section|list|items?|links?|icons?|buttons?|form|posts|articles"
+    r"|stories|content|media|text|slot|unit|\d+)"
+)
+# A whole class, id or role made of such words; a side bar's side alone may be the layout of all the page.
+OUTSIDE = re.compile(
+    rf"(?:^|\s)(?!(?:left|right)[_-]+sidebar(?:\s|$)|sidebar[_-]+(?:left|right)(?:\s|$))"
+    rf"(?:{PLACE}[_-]+)*{OUTSIDE_NAME}(?:[_-]+(?:{OUTSIDE_NAME}|{PLACE}))*(?:\s|$)",
     re.I,
 )
+# Their ids are made from their words.
+TITLED = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "a", "span"}
 ARTICLE = re.compile(r"(?:^|[\s_-])(?:article|main|post-content|entry-content|article-body)(?:$|[\s_-])", re.I)
 
 
@@ -55,9 +67,12 @@ def _role(tag: str, attributes: str, in_article: bool) -> str:
     """``drop``, ``article`` or nothing for an opening tag."""
     if tag in DROPPED or tag == "header" and not in_article:
         return "drop"
+    if tag in ("html", "body"):
+        return ""  # their names, and being hidden until a script has run, say nothing about the text
     if attributes:
-        names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
-        if OUTSIDE.search(names) or HIDDEN.search(attributes):
+        names = " ".join(a or b or c for kind, a, b, c in NAMES.findall(attributes)
+                         if tag not in TITLED or kind.lower() != "id")
+        if HIDDEN.search(attributes) or tag not in ("main", "article") and OUTSIDE.search(names):
             return "drop"
         if ARTICLE.search(names):
             return "article"

@@ -198,6 +198,13 @@ def test_names_drop_what_they_name_and_no_wrapper_or_heading():
         assert html_text.page_blocks(f"<div class='{name}'>Out</div><div id='{name.split()[-1]}'>Out</div>Text")[0] == ["Text"], name
 
 
+def test_marked_part_counts_if_it_holds_most_of_the_text():
+    cards = "<article>Card one</article><article>Card two</article>"
+    assert html_text.page_blocks(f"<div>{SHARED}</div>{cards}") == ([SHARED, "Card one", "Card two"], False)
+    assert html_text.page_blocks(f"<article></article><div>{SHARED}</div>") == ([SHARED], False)
+    assert html_text.page_blocks(f"<div>Buy</div><article>{SHARED}</article>") == ([SHARED], True)
+
+
 def test_toxicity_learns_made_up_insults(spark, nothing):
     rng = np.random.default_rng(5)
     rows = [(i, " ".join([*rng.choice(WORDS, 60), *(["blorp"] if i % 4 == 0 else [])]), None, "", "") for i in range(600)]

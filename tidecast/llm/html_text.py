@@ -1,11 +1,11 @@
 """Main text of web pages, with boilerplate found by markup and by repetition.
 
-Where a page says what is what - navigation, adverts, footers, forms, an article -
-its markup decides.  Text that no markup accounts for, as on pages without an
-article element, is compared across the pages of its host: a block that recurs,
-whole, on a good share of them is part of the site's frame and goes.  Phrases inside
-a block never go, nor does text that merely has a copy: pages with the same longest
-block are copies of one story and count as one page.
+Where a page says what is what - navigation, adverts, footers, forms, an article
+that holds most of the text - its markup decides.  Text that no markup accounts for,
+as on pages without such an article, is compared across the pages of its host: a
+block that recurs, whole, on a good share of them is part of the site's frame and
+goes.  Phrases inside a block never go, nor does text that merely has a copy: pages
+with the same longest block are copies of one story and count as one page.
 Repetition never removes text inside an article, since articles may quote or copy
 one another.
 """
@@ -82,22 +82,22 @@ def _role(tag: str, attributes: str, in_article: bool) -> str:
 def page_blocks(page: str) -> tuple[list[str], bool]:
     """Text blocks of a page in order, and whether they are from a marked article.
 
+    The marked part counts as the article only if it holds most of the text, since
+    pages also mark teasers of other stories; otherwise all blocks are returned.
     White space inside a block is one space.  Unclosed elements end with the
     element around them; a tag cut off by the end of the page is ignored.
     """
-    article: list[str] = []
-    other: list[str] = []
+    blocks: list[tuple[str, bool]] = []
     open_tags: list[tuple[str, str]] = []
     dropped = inside = 0
     text: list[str] = []
-    has_article = False
     at = 0
 
     def flush():
         words = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if words:
-            (article if inside else other).append(words)
+            blocks.append((words, inside > 0))
 
     while True:
         found = MARKUP.search(page, at)
@@ -136,9 +136,11 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
         open_tags.append((tag, role))
         dropped += role == "drop"
         inside += role == "article"
-        has_article |= role == "article" and not dropped
     flush()
-    return (article, True) if has_article else (other, False)
+    article = [words for words, marked in blocks if marked]
+    if 2 * sum(map(len, article)) > sum(len(words) for words, _ in blocks):
+        return article, True
+    return [words for words, _ in blocks], False
 
 
 def _blocks(pages: DataFrame) -> DataFrame:

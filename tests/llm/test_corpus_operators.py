@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidecast.llm import (
-    byte_bpe, components, exact_dedup, html_text, kd_shards, license_scan, packing, passages, simhash, top_k, toxicity,
+    byte_bpe, components, exact_dedup, html_text, kd_shards, license_scan, license_texts, packing, passages, simhash, top_k,
+    toxicity,
 )
 
 DOCS = "doc_id long, text string, lang string, digest string, row string"
@@ -260,3 +261,21 @@ def test_licences_match_whole_units_only(spark, docs, nothing):
     got = {(r.doc_id, r.license_id, r.whole_text, r.lines) for r in license_scan.license_scan(docs.unionByName(more)).collect()}
     assert got == {(12, "MIT", True, 0), (50, "ISC", True, 0), (51, "Apache-2.0", False, 1)}
     assert license_scan.license_scan(nothing).isEmpty()
+
+
+def licenses_of(spark, texts):
+    found = license_scan.license_scan(spark.createDataFrame([(i, t, None, "", "") for i, t in enumerate(texts)], DOCS))
+    whole = {r.doc_id: r.license_id for r in found.where("whole_text").collect()}
+    return [whole.get(i) for i in range(len(texts))]
+
+
+def test_full_texts_of_common_licences_are_found(spark):
+    texts = license_texts.long_texts()
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(texts)
+    bsd = license_texts.LICENSE_TEXTS["BSD-3-Clause"]
+    terms = texts["Apache-2.0"].split("   APPENDIX:")[0]
+    moved = texts["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+                                     "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")
+    newer = texts["GPL-3.0"].replace("http://", "https://")
+    assert licenses_of(spark, [*texts.values(), bsd, terms, moved, newer, terms[:-900]]) == [
+        *texts, "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", None]

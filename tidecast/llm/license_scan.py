@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.llm.license_texts import LICENSE_NOTICES, LICENSE_TEXTS
+from tidecast.llm.license_texts import LICENSE_NOTICES, LICENSE_TEXTS, REGENTS_TEXT, long_texts, printings
 
 # Spellings that mean the same in a licence, as whole words after lower-casing.
 EQUIVALENT_WORDS = {
@@ -45,9 +45,11 @@ def canonical(text: Column) -> Column:
 
 def known_licenses(spark) -> DataFrame:
     """``license_id`` and ``digest`` of every known wording; a fixed, small table."""
-    rows = [(k, t) for k, texts in LICENSE_NOTICES.items() for t in texts] + list(LICENSE_TEXTS.items())
-    # The title line is optional in practice, so full texts are known with and without it.
-    rows += [(k, t.split("\n", 1)[1]) for k, t in LICENSE_TEXTS.items()]
+    full = [*LICENSE_TEXTS.items(), *long_texts().items(), ("BSD-3-Clause", REGENTS_TEXT)]
+    # The title line of short texts is optional in practice, so they are known with and without it.
+    full += [(k, t.split("\n", 1)[1]) for k, t in LICENSE_TEXTS.items()]
+    rows = [(k, t) for k, texts in LICENSE_NOTICES.items() for t in texts]
+    rows += [(k, p) for k, t in full for p in sorted(printings(t))]
     texts = spark.createDataFrame(rows, "license_id string, wording string")
     return texts.select("license_id", F.sha2(canonical(F.col("wording")), 256).alias("digest")).distinct()
 

@@ -5,6 +5,7 @@ All texts, pages and labels here are made up for the tests.
 
 import hashlib
 import os
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -279,3 +280,26 @@ def test_full_texts_of_common_licences_are_found(spark):
     newer = texts["GPL-3.0"].replace("http://", "https://")
     assert licenses_of(spark, [*texts.values(), bsd, terms, moved, newer, terms[:-900]]) == [
         *texts, "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", None]
+
+
+def test_copyright_notices_do_not_hide_a_licence(spark):
+    known = license_texts.LICENSE_TEXTS
+    mit, bsd = (known[k].split("\n", 1)[1].strip() for k in ("MIT", "BSD-2-Clause"))
+    # The notices are made up for this test.
+    texts = [
+        "MIT License\n\nCopyright (c) Microsoft Corporation.\n\n" + mit,
+        "Copyright Some Company, Inc. and others\n" + mit,
+        "Copyright (c) 2020, Somebody\nAll rights reserved.\n\n" + bsd,
+        " ".join(f"Copyright (c) 2020 Somebody {mit}".split()),
+        " ".join(f"BSD 2-Clause License Copyright (c) 2020, Somebody. All rights reserved. {bsd}".split()),
+        " ".join(f"Copyright Some Company, Inc. {mit}".split()),
+        " ".join(f"Copyright (c) 2020 Somebody {license_texts.long_texts()['Apache-2.0']}".split()),
+        "Copyright 2020 Somebody. Licensed under the MIT License.",
+        "Copyright (c) 2020 Somebody",
+    ]
+    assert licenses_of(spark, texts) == ["MIT", "MIT", "BSD-2-Clause", "MIT", "BSD-2-Clause", "MIT", "Apache-2.0", "MIT", None]
+    # Wherever lines break, no sentence about copyright is taken for a notice.
+    every = {**known, **license_texts.long_texts()}
+    assert licenses_of(spark, [" ".join(t.split()) for t in every.values()]) == list(every)
+    for width in (40, 66, 90):
+        assert licenses_of(spark, [textwrap.fill(t, width) for t in known.values()]) == list(known)

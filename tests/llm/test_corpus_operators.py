@@ -239,6 +239,16 @@ def test_top_k_equals_brute_force(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_top_k_of_a_repeated_query_row(spark):
+    vectors = np.round(np.random.default_rng(3).normal(0, 0.3, (300, 8)), 2)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    got = top_k.top_k(spark.createDataFrame(rows + [rows[7]] * 2, "vec_id long, embedding array<double>"), "vec_id = 7")
+    whole = np.floor(vectors * 256).astype(int)
+    scores = whole @ whole[7]
+    best = [i for i in np.lexsort((np.arange(300), -scores)) if i != 7][:5]
+    assert sorted(map(tuple, got.collect())) == [(7, r, int(i), int(scores[i])) for r, i in enumerate(best, start=1)]
+
+
 def test_shards_are_even_and_keep_copies_together(spark, docs, nothing):
     rows = [(i, story(i % 900, 20 + i % 37), None, "", "") for i in range(3000)]
     placed = kd_shards.kd_shards(spark.createDataFrame(rows, DOCS), shards=6).collect()

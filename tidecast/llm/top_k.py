@@ -150,7 +150,8 @@ def top_k(embeddings: DataFrame, query_where: str, k: int = 5, scale: int = 256)
     shards = max(1, math.ceil(math.sqrt(rows.count()) / 6))
     lane = F.size("v").cast("long") * shards
     vectors = rows.withColumn("shard", lane + F.pmod(F.xxhash64("id"), F.lit(shards)))
-    queries = vectors.where("asks").withColumn("floor", F.lit(NONE))
+    # A repeated query would bring each neighbour once per copy.
+    queries = vectors.where("asks").select("shard", "id", "v").distinct().withColumn("floor", F.lit(NONE))
     first = written(_search_shards(vectors, queries, k), "search-first-round")
     to_beat = first.groupBy("query_id").agg(
         F.when(F.count(F.lit(1)) >= k, F.min("score")).otherwise(F.lit(NONE)).alias("reached")

@@ -5,9 +5,10 @@ encoding.  Storing that token per prefix gives the encoding of every prefix at
 once: appending bytes only extends the table, and after an edit only the part from
 the edit to where the old and new tables agree again is computed anew.
 
-Whether a token may follow another is decided from the vocabulary alone: the two
-are split back, later merge first, and must never offer a merge across their
-border that would have come earlier.
+Two tokens may stand side by side if BPE, given their joined bytes, leaves just
+those two.  Each token grows by merges of rising rank, so it is enough to follow the
+last part of the left one and the first part of the right one through time: they must
+never offer a merge across their border that comes before the next one on either side.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -26,9 +28,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # A single blank between two other characters always starts a new match of the
 # pattern, so the text between such blanks can be encoded on its own.
 WORD_BORDER = r" (?<=\S )(?=\S)"
-CACHED_WORDS = 500_000
-CACHED_PAIRS = 500_000
+BLANK_IN_RUN = r"^ | $| \s|\s "
+CACHED = 500_000
+# Longer pieces of text get a table of their own instead of shared prefixes.
+SHORT_PIECE = 48
 ROWS_AT_ONCE = 500
+NEVER = 1 << 40
 
 
 class Neighbours(dict):
@@ -38,64 +43,84 @@ class Neighbours(dict):
         self.may_follow = may_follow
 
     def __missing__(self, pair: tuple[int, int]) -> bool:
-        if len(self) >= CACHED_PAIRS:
+        if len(self) >= CACHED:
             self.clear()
         self[pair] = answer = self.may_follow(*pair)
         return answer
 
 
 class Vocabulary:
-    """Tokens by rank, and for each the two tokens whose merge makes it."""
+    """Tokens by rank, and how each grows at its two ends."""
 
-    def __init__(self, tokens: dict[bytes, int], parts: dict[int, tuple[int, int]] | None = None):
+    def __init__(self, tokens: dict[bytes, int]):
         self.rank = tokens
         self.token = {r: t for t, r in tokens.items()}
         self.longest = max(map(len, tokens), default=1)
-        self.parts = parts or {r: self._last_merge(t, r) for t, r in tokens.items()}
+        self.grown: dict[int, tuple[list, list]] = {}
         self.follows = Neighbours(self.may_follow)
-        self.merged = {pair: r for r, pair in self.parts.items() if len(self.token[r]) > 1}
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
         with open(path, "rb") as f:
             return cls({base64.b64decode(t): int(r) for t, r in map(bytes.split, f)})
 
-    def _last_merge(self, token: bytes, rank: int) -> tuple[int, int]:
-        """The two tokens left when all merges before ``rank`` are done; a single byte is its own parts."""
-        if len(token) == 1:
-            return rank, rank
-        parts = [token[i:i + 1] for i in range(len(token))]
-        while len(parts) > 2:
-            ranks = [self.rank.get(a + b, rank) for a, b in zip(parts, parts[1:])]
-            at = min(range(len(ranks)), key=ranks.__getitem__)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return self.rank[parts[0]], self.rank[parts[1]]
+    def ends(self, token: int) -> tuple[list, list]:
+        """What the first and the last part of ``token`` are as it is merged: (part, rank of the merge that ends it)."""
+        if token not in self.grown:
+            data = self.token[token]
+            parts, firsts, lasts = [data[i:i + 1] for i in range(len(data))], [], []
+            while len(parts) > 1:
+                ranks = [self.rank.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+                at = ranks.index(min(ranks))
+                if at == 0:
+                    firsts.append((parts[0], ranks[at]))
+                if at == len(parts) - 2:
+                    lasts.append((parts[-1], ranks[at]))
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            self.grown[token] = [*firsts, (data, NEVER)], [*lasts, (data, NEVER)]
+        return self.grown[token]
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether BPE leaves ``left`` and ``right`` side by side."""
-        limit = len(self.token) + 1
+        lefts, rights = iter(self.ends(left)[1]), iter(self.ends(right)[0])
+        (a, a_until), (b, b_until) = next(lefts), next(rights)
         while True:
-            if self.merged.get((left, right), limit) < limit:
+            across = self.rank.get(a + b, NEVER)
+            # Of equal merges the leftmost is done first.
+            if across < a_until and across <= b_until and across < NEVER:
                 return False
-            # Undo the later of the two merges next to the border.
-            if left > right:
-                limit, inner = left, self.parts[left][1]
-                if inner != left:
-                    left = inner
-                    continue
-                limit, inner = right + 1, self.parts[right][0]
-                if inner == right:
-                    return True
-                right = inner
+            if a_until == b_until == NEVER:
+                return True
+            if a_until <= b_until:
+                a, a_until = next(lefts)
             else:
-                limit, inner = right + 1, self.parts[right][0]
-                if inner != right:
-                    right = inner
-                    continue
-                limit, inner = left, self.parts[left][1]
-                if inner == left:
-                    return True
-                left = inner
+                b, b_until = next(rights)
+
+
+class LastTokens(dict):
+    """The last token of every prefix asked for, shared by all short pieces of text."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+
+    def __missing__(self, prefix: bytes) -> int:
+        rank, follows = self.vocabulary.rank, self.vocabulary.follows
+        for start in range(len(prefix)):
+            token = rank.get(prefix[start:])
+            if token is not None and (start == 0 or follows[self[prefix[:start]], token]):
+                self[prefix] = token
+                return token
+        raise ValueError(f"no token ends {prefix!r}")
+
+    def ids(self, data: bytes) -> list[int]:
+        if len(self) >= CACHED:
+            self.clear()
+        out, token = [], self.vocabulary.token
+        while data:
+            last = self[data]
+            out.append(last)
+            data = data[:-len(token[last])]
+        return out[::-1]
 
 
 class PrefixTable:
@@ -144,36 +169,39 @@ class PrefixTable:
         return out[::-1]
 
 
-class TextEncoder:
-    """Encodes whole texts; ``known`` keeps the ids of up to ``CACHED_WORDS`` words."""
+class TextEncoder(dict):
+    """Encodes whole texts; as a dictionary, it remembers the ids of words led by a blank.
 
-    def __init__(self, vocabulary: Vocabulary, known: dict[str, list[int]] | None = None):
-        self.vocabulary = vocabulary
-        self.known = {} if known is None else known
-        self.border, self.pattern = re.compile(WORD_BORDER), regex.compile(PATTERN)
+    Up to ``CACHED`` words are kept, then it starts afresh.
+    """
 
-    def _word(self, word: str) -> list[int]:
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary, self.prefixes = vocabulary, LastTokens(vocabulary)
+        self.runs, self.border = re.compile(BLANK_IN_RUN), re.compile(WORD_BORDER)
+        self.pattern = regex.compile(PATTERN)
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = tuple(self._ids(" " + word))  # unlike lists, tuples don't slow down garbage collection
+        if len(self) >= CACHED:
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def _ids(self, text: str) -> list[int]:
+        # A blank and a run of letters are always one match.
+        matches = [text] if text[:1] == " " and text[1:].isalpha() else self.pattern.findall(text)
         ids: list[int] = []
-        for match in self.pattern.findall(word):
-            if match != word:
-                ids += self.known.get(match) or self._word(match)
-                continue
+        for match in matches:
             data = match.encode()
-            whole = self.vocabulary.rank.get(data)
-            ids = [whole] if whole is not None else PrefixTable(self.vocabulary, data).ids()
-        if len(self.known) < CACHED_WORDS:
-            self.known[word] = ids
+            if len(data) <= SHORT_PIECE:
+                ids += self.prefixes.ids(data)
+            else:
+                ids += PrefixTable(self.vocabulary, data).ids()
         return ids
 
     def encode(self, text: str) -> list[int]:
-        known, first = self.known, True
-        out: list[int] = []
-        for word in self.border.split(text):
-            # Words after the first are led by the blank they were split at.
-            word = word if first else " " + word
-            first = False
-            out += known[word] if word in known else self._word(word)
-        return out
+        first, *words = self.border.split(text) if self.runs.search(text) else text.split(" ")
+        return [*self._ids(first), *chain.from_iterable(map(self.__getitem__, words))]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.vocabulary.token.__getitem__, ids))
@@ -188,14 +216,15 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFram
     reads the file, so executors need no copy.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    words = Vocabulary.load(path)
-    # Each worker fills its own copy of the last dictionary and keeps it between tasks.
-    shared = docs.sparkSession.sparkContext.broadcast((words.rank, words.parts, {}))
+    # Each worker builds its encoder once and keeps it, with all it remembers, between tasks.
+    shared = docs.sparkSession.sparkContext.broadcast((Vocabulary.load(path).rank, []))
     kinds = pa.schema([("doc_id", pa.int64()), ("token_ids", pa.list_(pa.int32())), ("decoded", pa.binary())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank, parts, known = shared.value
-        coder = TextEncoder(Vocabulary(rank, parts), known)
+        rank, kept = shared.value
+        if not kept:
+            kept.append(TextEncoder(Vocabulary(rank)))
+        coder = kept[0]
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 ids_of, texts = (c.to_pylist() for c in batch.slice(at, ROWS_AT_ONCE).columns)

@@ -15,7 +15,9 @@ decreasing length.
 from __future__ import annotations
 
 import bisect
+import json
 import os
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -23,6 +25,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,46 +41,61 @@ CLASSES = [*range(1, 17), 18, 20, 22, 25, 28, 32, 36, 40, 45, 51, 57, 64, 73, 85
 # or if it is so short that cutting it isn't worth while.
 SLACK = 1 / 64
 SHORT = CAPACITY // 64
-CACHED_WORDS = 600_000
+CACHED_WORDS = 500_000
 ROWS_AT_ONCE = 500
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "share int, part int, nth long")
 
 
+# Below this letter, lower-casing and normal form work letter by letter.
+PLAIN_LETTERS = "\u0130"
+
+
 class WordIds:
     """Ids of blank-separated words as little-endian 32-bit bytes.
 
     The vocabulary never joins text across white space, so a text's ids are those
-    of its words in turn.  ``known`` keeps up to ``CACHED_WORDS`` words; the words
-    that a batch adds are encoded together.
+    of its words in turn, and a word's ids are those of its parts: runs of letters
+    or signs, and single digits.  Words and parts are remembered, up to
+    ``CACHED_WORDS`` each; then they are forgotten and collected afresh.
     """
 
-    def __init__(self, tokenizer_json: str, known: dict[str, bytes]):
-        from tokenizers import Tokenizer
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.known = known
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(encoded.ids, "<u4").tobytes()
-        begins = np.fromiter((o[0] for o in encoded.offsets), np.int64, len(encoded.offsets))
-        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-        cuts = (4 * np.searchsorted(begins, ends)).tolist()
-        return [ids[a:b] for a, b in zip([0, *cuts], cuts)]
+        steps = json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"]
+        self.pattern = regex.compile(steps[0]["pattern"]["Regex"])
+        # The vocabulary is written in letters that stand for the bytes of UTF-8.
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {i: "".join(part for part, _ in as_bytes.pre_tokenize_str(chr(i)))
+                        for i in range(0x21, ord(PLAIN_LETTERS))}
+        self.model = self.tokenizer.model
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def _part(self, part: str) -> bytes:
+        ids = [token.id for token in self.model.tokenize(part if part.isalpha() and part.isascii()
+                                                         else part.translate(self.letters))]
+        if len(self.parts) >= CACHED_WORDS:
+            self.parts.clear()
+        self.parts[part] = out = struct.pack(f"<{len(ids)}I", *ids)
+        return out
+
+    def _word(self, word: str) -> bytes:
+        if word and (not word.isprintable() or max(word) >= PLAIN_LETTERS):
+            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        known = self.parts
+        return b"".join([known.get(p) or self._part(p) for p in self.pattern.findall(word.lower())])
 
     def texts(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
-        words = self.known
-        new = [w for w in set(chain.from_iterable(split)) if w not in words]
-        if new:
-            encoded = dict(zip(new, self._encode(new)))
-            if len(words) + len(new) <= CACHED_WORDS:
-                words.update(encoded)
-            else:
-                return [b"".join([encoded[w] if w in encoded else self.known[w] for w in ws]) for ws in split]
+        if len(self.words) >= CACHED_WORDS:
+            self.words.clear()
+        words = self.words
+        words.update({w: self._word(w) for w in set(chain.from_iterable(split)) if w not in words})
         return [b"".join(map(words.__getitem__, ws)) for ws in split]
 
 
@@ -107,11 +125,14 @@ def document_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         tokenizer_json = f.read()
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
-    # Each worker fills its own copy of the dictionary and keeps it between tasks.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json, {}))
+    # Each worker reads the vocabulary once and keeps it, with all words it remembers, between tasks.
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json, []))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, part, seen = WordIds(*shared.value), TaskContext.get().partitionId(), Counter()
+        vocabulary, kept = shared.value
+        if not kept:
+            kept.append(WordIds(vocabulary))
+        words, part, seen = kept[0], TaskContext.get().partitionId(), Counter()
         slices = (b.iloc[at:at + ROWS_AT_ONCE] for b in batches for at in range(0, len(b), ROWS_AT_ONCE))
         for docs in slices:
             rows = []

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions.calendar import calendar_columns, event_columns, proximity_columns
-from tidecast.operators import boosting, evaluate, explain, matrix, profile, repair, signals, splits, windows
+from tidecast.operators import evaluate, explain, matrix, profile, repair, signals, splits, windows
 from tidecast.operators.boosting import FALLBACK, FAMILIES, FULL_BUDGET, ModelBudget
 from tidecast.operators.timeline import append_horizon as _append_horizon
 from tidecast.plans import features, history, modelling
 from tidecast.session import apply_recommended_conf, new_output_dir
 from tidecast.sources import feed as feed_io
 from tidecast.sources import signals as side_io
-from tidecast.sources.sinks import cut_lineage, write_table
+from tidecast.sources.sinks import cut_lineage, finished_table, write_table
 from tidecast.sources.tables import table_path
 from tidecast.streaming import jobs as streams
 from tidecast.streaming.tables import KeyedTable, replace_by_key
@@ -410,16 +410,14 @@ def _summed_data(table: DataFrame, keys: list[str]) -> modelling.ModelData:
 def fit_boosted_trees(spark: SparkSession, data_dir: str,
                       budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """Validation-day predictions in money of each default preset, per target."""
-    return modelling.fit_presets(_model_data(spark, data_dir), budget)
+    data, candidates = _model_data(spark, data_dir), modelling.default_candidates()
+    return modelling.validation_predictions(data, modelling.grow_candidates(data, candidates, budget), candidates)
 
 
 def cross_validate(spark: SparkSession, data_dir: str,
                    budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """Log RMSE of the depthwise preset over three expanding folds, per target."""
-    data = _model_data(spark, data_dir)
-    parts = [modelling.cross_validation_table(data, t, FAMILIES["depthwise"].default, budget)
-             for t in modelling.TARGETS]
-    return parts[0].unionByName(parts[1])
+    return modelling.cross_validation_table(_model_data(spark, data_dir), FAMILIES["depthwise"].default, budget)
 
 
 def tune_model(spark: SparkSession, data_dir: str,
@@ -428,46 +426,45 @@ def tune_model(spark: SparkSession, data_dir: str,
     return modelling.tuning_table(_model_data(spark, data_dir), "depthwise", budget)
 
 
-def select_champions(spark: SparkSession, data_dir: str,
-                     budget: ModelBudget = FULL_BUDGET) -> DataFrame:
-    """Leaderboard of default and tuned candidates per target, champion marked; written."""
-    board, _ = modelling.select_champions(_model_data(spark, data_dir), budget)
-    return write_table(board, f"{new_output_dir(spark, 'select_champions')}/leaderboard")
+def select_champions(spark: SparkSession, data_dir: str, budget: ModelBudget = FULL_BUDGET,
+                     folder: str | None = None) -> DataFrame:
+    """Leaderboard of default and tuned candidates per target, champion marked.
 
+    ``folder`` keeps the leaderboard, the candidates' parameters and their trees; the
+    explanation jobs read them from there.
+    """
+    folder = folder or new_output_dir(spark, "select_champions")
+    return modelling.select_champions(_model_data(spark, data_dir), budget, folder)[0]
 
-def benchmark_models(spark: SparkSession, data_dir: str,
-                     budget: ModelBudget = FULL_BUDGET) -> DataFrame:
+
+def benchmark_models(spark: SparkSession, data_dir: str, budget: ModelBudget = FULL_BUDGET,
+                     folder: str | None = None) -> DataFrame:
     """Money-scale metrics of every default and tuned candidate per target."""
-    board, _ = modelling.select_champions(_model_data(spark, data_dir), budget)
-    return board.select("target", "Model", "MAE", "RMSE", "R2_Score")
+    return select_champions(spark, data_dir, budget, folder).select("target", "Model", "MAE", "RMSE", "R2_Score")
 
 
 def learning_curve(spark: SparkSession, data_dir: str,
                    budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """Train and validation log RMSE after each round of the depthwise preset."""
-    data = _model_data(spark, data_dir)
-    rows = []
-    for t in modelling.TARGETS:
-        train, valid = data.split(t, "train"), data.split(t, "validate")
-        model = boosting.fit(train, FAMILIES["depthwise"].default, budget)
-        rows += [(t, c["round"], c["learn_rmse"], c["test_rmse"])
-                 for c in boosting.learning_curve(model, train, valid)]
-    return spark.createDataFrame(rows, "target string, round int, learn_rmse double, test_rmse double")
+    candidates = {t: {"depthwise": FAMILIES["depthwise"].default} for t in modelling.TARGETS}
+    grown = modelling.grow_candidates(_model_data(spark, data_dir), candidates, budget)
+    return grown.where("tree > 0").select(
+        F.regexp_extract("name", "^[^/]*", 0).alias("target"), F.col("tree").alias("round"), "learn_rmse", "test_rmse")
 
 
 def early_stopping_fit(spark: SparkSession, data_dir: str,
                        budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """Best round, rounds run and best tail RMSE of the fallback fit, per target."""
-    _report, summaries, _models = modelling.forecast(_model_data(spark, data_dir), None, budget)
+    seen = modelling.watch_tail(_model_data(spark, data_dir), {t: FALLBACK for t in modelling.TARGETS}, budget)
     return spark.createDataFrame(
-        [(t, s["best_round"], s["rounds_run"], s["best_test_rmse"]) for t, s in summaries.items()],
+        [(t, s["best_round"], s["rounds_run"], s["best_test_rmse"]) for t, s in seen.items()],
         "target string, best_round int, rounds_run int, best_test_rmse double")
 
 
 def forecast_horizon(spark: SparkSession, data_dir: str,
                      budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """Non-negative revenue and cogs forecasts per series and forecast day; written as CSV."""
-    report, _s, _m = modelling.forecast(_model_data(spark, data_dir), None, budget)
+    report = modelling.forecast(_model_data(spark, data_dir), None, budget)
     return modelling.write_forecast(report, f"{new_output_dir(spark, 'forecast_horizon')}/report")
 
 
@@ -476,10 +473,8 @@ def store_forecast_horizon(spark: SparkSession, data_dir: str,
     """Revenue and cogs forecasts of every store's summed series, for planning stock; written as CSV."""
     keys = ["store_id"]
     data = _summed_data(Inputs(spark, data_dir).summed_feature_table(keys), keys)
-    report, _s, _m = modelling.forecast(data, None, budget)
-    written = modelling.write_forecast(report, f"{new_output_dir(spark, 'store_forecast_horizon')}/report", keys)
-    data.release()
-    return written
+    report = modelling.forecast(data, None, budget)
+    return modelling.write_forecast(report, f"{new_output_dir(spark, 'store_forecast_horizon')}/report", keys)
 
 
 def financial_outlook(spark: SparkSession, data_dir: str, budget: ModelBudget = FULL_BUDGET) -> DataFrame:
@@ -518,19 +513,16 @@ def forecast_backtest(spark: SparkSession, data_dir: str, cut: str = HOLDOUT_CUT
         signals.daily_sessions(inputs.web_sessions().where(F.col("visit_date") < first_day)),
         signals.inventory_totals(inputs.snapshots().where(F.col("snapshot_date") < first_day)))
     data = modelling.ModelData(matrix.model_matrix(splits.holdout_split(table, cut)))
-    report, _s, _m = modelling.forecast(data, None, budget)
-    errors = write_table(modelling.accuracy_by_days_ahead(report, since, cut),
-                         f"{new_output_dir(spark, 'forecast_backtest')}/errors")
-    data.release()
-    return errors
+    report = modelling.forecast(data, None, budget)
+    return write_table(modelling.accuracy_by_days_ahead(report, since, cut),
+                       f"{new_output_dir(spark, 'forecast_backtest')}/errors")
 
 
 def promotion_plan_forecast(spark: SparkSession, data_dir: str, budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """The chain's daily forecast with and without its planned promotions, by the same saved models."""
     out = new_output_dir(spark, "promotion_plan_forecast")
     data = _summed_data(Inputs(spark, data_dir).summed_feature_table([]), [])
-    _report, _s, fitted = modelling.forecast(data, None, budget)
-    models = modelling.save_models(fitted, f"{out}/models")
+    models = write_table(modelling.fit_on_history(data, None, budget), f"{out}/models")
     days = data.matrix.where("split = 'forecast'")
     no_promotion = {f: F.lit(0.0) for f in ("active_promos_count", "is_promo_active", "promo_x_weekend")}
     planned, without = (
@@ -541,22 +533,21 @@ def promotion_plan_forecast(spark: SparkSession, data_dir: str, budget: ModelBud
     effects = counts.join(planned, "forecast_date").join(without, "forecast_date").select(
         F.to_date("forecast_date").alias("forecast_date"), "active_promos_count", "revenue_planned", "revenue_without",
         (F.col("revenue_planned") - F.col("revenue_without")).alias("revenue_effect"), "cogs_planned", "cogs_without")
-    written = write_table(effects, f"{out}/effects")
-    data.release()
-    return written
+    return write_table(effects, f"{out}/effects")
+
 
+def company_forecast(spark: SparkSession, data_dir: str, budget: ModelBudget = FULL_BUDGET,
+                     folder: str | None = None) -> DataFrame:
+    """The chain as one daily series, forecast by each target's champion; every stage written.
 
-def company_forecast(spark: SparkSession, data_dir: str, budget: ModelBudget = FULL_BUDGET) -> DataFrame:
-    """The chain as one daily series, forecast by each target's champion; every stage written."""
-    out = new_output_dir(spark, "company_forecast")
-    table = write_table(Inputs(spark, data_dir).summed_feature_table([]), f"{out}/features")
+    Run again with the same ``folder``, it goes on after the last stage that was finished.
+    """
+    folder = folder or new_output_dir(spark, "company_forecast")
+    table = finished_table(spark, f"{folder}/features", lambda: Inputs(spark, data_dir).summed_feature_table([]))
     data = _summed_data(table, [])
-    board, champions = modelling.select_champions(data, budget)
-    write_table(board, f"{out}/leaderboard")
-    report, _s, _m = modelling.forecast(data, champions, budget, patience=None)
-    written = modelling.write_forecast(report, f"{out}/report", [])
-    data.release()
-    return written
+    _board, champions, _names, _forests = modelling.select_champions(data, budget, folder)
+    report = modelling.forecast(data, champions, budget, patience=None)
+    return modelling.write_forecast(report, f"{folder}/report", [])
 
 
 # What a linear forecast of the chain can know of a future day.
@@ -577,78 +568,99 @@ def custom_model_forecast(spark: SparkSession, data_dir: str, learners: dict | N
     return modelling.write_forecast(report, f"{new_output_dir(spark, 'custom_model_forecast')}/report", [])
 
 
-def end_to_end_forecast(spark: SparkSession, data_dir: str,
-                        budget: ModelBudget = FULL_BUDGET) -> DataFrame:
-    """Repair, features, tuning, champions and horizon forecast; every stage written."""
-    out = new_output_dir(spark, "end_to_end_forecast")
+def custom_model_benchmark(spark: SparkSession, data_dir: str, budget: ModelBudget = FULL_BUDGET,
+                           learners: dict | None = None, folder: str | None = None) -> DataFrame:
+    """The chain's leaderboard with the caller's own learners in it; the winners' forecast is written too.
+
+    ``learners`` maps a name to (MLlib regressor, its features), least squares on the
+    calendar by default.
+    """
+    folder = folder or new_output_dir(spark, "custom_model_benchmark")
+    learners = learners or {"linear": (LinearRegression(solver="normal"), CALENDAR_FEATURES)}
+    table = finished_table(spark, f"{folder}/features", lambda: Inputs(spark, data_dir).summed_feature_table([]))
+    data = modelling.ModelData(matrix.model_matrix(splits.holdout_split(table, HOLDOUT_CUT), []), [])
+    board, champions, _names, _forests = modelling.select_champions(data, budget, folder, learners=learners)
+    filled = _summed_data(table, [])
+    report = modelling.forecast(filled, champions, budget, patience=None)
+    for row in board.where("is_champion").collect():
+        if row["target"] not in champions:
+            column, (learner, inputs) = modelling.TARGETS[row["target"]], learners[row["Model"]]
+            days = filled.matrix.withColumn("is_test", (F.col("split") == "forecast").cast("int"))
+            own = modelling.forecast_with(days, {column: learner}, inputs)
+            report = report.drop(column).join(own, "forecast_date").select("forecast_date", *modelling.TARGETS.values())
+    modelling.write_forecast(report, f"{folder}/report", [])
+    return board
+
+
+def end_to_end_forecast(spark: SparkSession, data_dir: str, budget: ModelBudget = FULL_BUDGET,
+                        folder: str | None = None) -> DataFrame:
+    """Repair, features, tuning, champions and horizon forecast; every stage written.
+
+    Run again with the same ``folder``, it goes on after the last stage that was finished.
+    """
+    folder = folder or new_output_dir(spark, "end_to_end_forecast")
     inputs = Inputs(spark, data_dir)
-    clean = write_table(inputs.clean(), f"{out}/history")
-    table = features.enrich_timeline(
+    clean = finished_table(spark, f"{folder}/history", inputs.clean)
+    table = finished_table(spark, f"{folder}/features", lambda: features.enrich_timeline(
         features.build_timeline(clean, inputs.calendar()), inputs.promotions(),
-        signals.daily_sessions(inputs.web_sessions()), signals.inventory_totals(inputs.snapshots()))
-    table = write_table(table, f"{out}/features")
+        signals.daily_sessions(inputs.web_sessions()), signals.inventory_totals(inputs.snapshots())))
     data = modelling.ModelData(matrix.model_matrix(splits.holdout_split(table, HOLDOUT_CUT)))
-    board, champions = modelling.select_champions(data, budget)
-    write_table(board, f"{out}/leaderboard")
-    report, _s, _m = modelling.forecast(data, champions, budget)
-    return modelling.write_forecast(report, f"{out}/report")
+    _board, champions, _names, _forests = modelling.select_champions(data, budget, folder)
+    models = finished_table(spark, f"{folder}/models",
+                            lambda: modelling.fit_on_history(data, champions, budget, patience=None))
+    report = modelling.score_days(data.matrix.where("split = 'forecast'"), models)
+    return modelling.write_forecast(report, f"{folder}/report")
 
 
 def feature_importance(spark: SparkSession, data_dir: str,
                        budget: ModelBudget = FULL_BUDGET) -> DataFrame:
     """Top 10 features of the depthwise preset by its own importance, per target."""
-    data = _model_data(spark, data_dir)
-    parts = []
-    for t in modelling.TARGETS:
-        model = boosting.fit(data.split(t, "train"), FAMILIES["depthwise"].default, budget)
-        parts.append(explain.feature_importance(spark, model, t))
-    return parts[0].unionByName(parts[1])
+    candidates = {t: {"depthwise": FAMILIES["depthwise"].default} for t in modelling.TARGETS}
+    grown = modelling.grow_candidates(_model_data(spark, data_dir), candidates, budget)
+    return explain.feature_importance(grown, {t: f"{t}/depthwise" for t in modelling.TARGETS})
 
 
-def _champion_attributions(spark: SparkSession, data_dir: str,
-                           budget: ModelBudget = FULL_BUDGET):
-    """Champion per target refit on training rows; attributions on the seeded sample."""
+def _champion_attributions(spark: SparkSession, data_dir: str, budget: ModelBudget, folder: str | None):
+    """Attributions of each target's champion on the seeded sample, the champions' names, and all models."""
+    folder = folder or new_output_dir(spark, "champion_models")
     data = _model_data(spark, data_dir)
-    _board, champions = modelling.select_champions(data, budget)
-    sample = splits.seeded_sample(data.matrix.where(F.col("split") == "train"))
-    out = new_output_dir(spark, "champion_models")
-    shap, importances = None, None
-    for t in modelling.TARGETS:
-        model = boosting.fit(data.split(t, "train"), champions.get(t, FALLBACK), budget)
-        part = write_table(modelling.explain_model(data, t, model, sample, f"{out}/{t}"), f"{out}/{t}_shap")
-        imp = explain.feature_importance(spark, model, t, top_n=len(explain.MODEL_FEATURES))
-        shap = part if shap is None else shap.unionByName(part)
-        importances = imp if importances is None else importances.unionByName(imp)
-    return shap, importances
-
-
-def shap_values(spark: SparkSession, data_dir: str,
-                budget: ModelBudget = FULL_BUDGET) -> DataFrame:
-    """Exact TreeSHAP attributions of each target's champion on the seeded sample."""
-    return _champion_attributions(spark, data_dir, budget)[0]
-
-
-def shap_summary(spark: SparkSession, data_dir: str,
-                 budget: ModelBudget = FULL_BUDGET) -> DataFrame:
+    _board, _params, names, forests = modelling.select_champions(data, budget, folder)
+    rows = explain.matrix_rows(data.matrix, splits.seeded_sample(data.matrix.where(F.col("split") == "train")))
+    rows = rows.repartition(spark.sparkContext.defaultParallelism)
+    parts = [explain.shap_values(rows, explain.load_ensemble(forests, name), t) for t, name in names.items()]
+    return finished_table(spark, f"{folder}/shap", lambda: parts[0].unionByName(parts[1])), names, forests
+
+
+def shap_values(spark: SparkSession, data_dir: str, budget: ModelBudget = FULL_BUDGET,
+                folder: str | None = None) -> DataFrame:
+    """Exact TreeSHAP attributions of each target's champion on the seeded sample.
+
+    With the ``folder`` of an earlier champion search, nothing is fitted again.
+    """
+    return _champion_attributions(spark, data_dir, budget, folder)[0]
+
+
+def shap_summary(spark: SparkSession, data_dir: str, budget: ModelBudget = FULL_BUDGET,
+                 folder: str | None = None) -> DataFrame:
     """Mean |attribution|, spread, direction and rank per target and feature."""
-    return explain.shap_summary(shap_values(spark, data_dir, budget))
+    return explain.shap_summary(shap_values(spark, data_dir, budget, folder))
 
 
 def shap_dependence(spark: SparkSession, data_dir: str, feature: str = "revenue_lag_1",
-                    budget: ModelBudget = FULL_BUDGET) -> DataFrame:
-    """Mean attribution per value of one feature."""
+                    budget: ModelBudget = FULL_BUDGET, folder: str | None = None) -> DataFrame:
+    """Mean attribution per value of one feature; an unknown name is reported and gives no rows."""
     if feature not in explain.MODEL_FEATURES:
-        raise ValueError(f"unknown feature {feature!r}; known are {', '.join(explain.MODEL_FEATURES)}")
-    return explain.shap_dependence(shap_values(spark, data_dir, budget), feature)
+        return explain.no_dependence(spark, feature)
+    return explain.shap_dependence(shap_values(spark, data_dir, budget, folder), feature)
 
 
-def explain_champion(spark: SparkSession, data_dir: str,
-                     budget: ModelBudget = FULL_BUDGET) -> DataFrame:
+def explain_champion(spark: SparkSession, data_dir: str, budget: ModelBudget = FULL_BUDGET,
+                     folder: str | None = None) -> DataFrame:
     """Each champion's features ranked by its own importance and by mean |attribution|."""
-    shap, importances = _champion_attributions(spark, data_dir, budget)
-    summary = explain.shap_summary(shap)
+    shap, names, forests = _champion_attributions(spark, data_dir, budget, folder)
+    importances = explain.feature_importance(forests, names, top_n=len(explain.MODEL_FEATURES))
     return importances.withColumnRenamed("rank", "importance_rank").join(
-        summary.withColumnRenamed("rank", "shap_rank"), ["target", "feature"]).select(
+        explain.shap_summary(shap).withColumnRenamed("rank", "shap_rank"), ["target", "feature"]).select(
         "target", "feature", "importance_rank", "importance", "shap_rank", "mean_abs_shap",
         "p05", "p95", "direction")
 

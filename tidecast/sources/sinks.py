@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> DataFrame:
@@ -14,6 +17,21 @@ def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = No
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
+def finished_table(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``; it is built and written first unless an earlier run finished it.
+
+    A one-row table beside it is written last and says that it is whole.
+    """
+    try:
+        finished = spark.read.parquet(f"{path}-finished").count() == 1
+    except AnalysisException:
+        finished = False
+    if not finished:
+        write_table(build(), path)
+        write_table(spark.range(1), f"{path}-finished")
+    return spark.read.parquet(path)
+
+
 def write_csv_report(df: DataFrame, path: str, order_by: list[str]) -> DataFrame:
     """Write ``df`` as CSV with a header, rows ordered by ``order_by``.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.llm.best_fit import pack_tightly
 from tidecast.llm.byte_bpe import encode_documents
 from tidecast.llm.common import table
 from tidecast.llm.exact_dedup import exact_groups
@@ -20,6 +21,7 @@ from tidecast.llm.passages import passage_report
 from tidecast.llm.simhash import simhash_groups
 from tidecast.llm.top_k import top_k
 from tidecast.llm.toxicity import REJECT_SCORE, score, train
+from tidecast.llm.whitening import whiten
 
 SHARDS = 16
 
@@ -96,3 +98,16 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shard of nearly equal bytes for every document."""
     placed = kd_shards(table(spark, data_dir, "documents"), shards=SHARDS)
     return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's coordinates along the four widest directions, scaled to unit variance."""
+    white = whiten(table(spark, data_dir, "embeddings"), components=4)
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "c")
+    return white.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")
+
+
+def tight_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in as few short sequences as possible."""
+    return pack_tightly(table(spark, data_dir, "documents"))

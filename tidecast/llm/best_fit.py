@@ -34,7 +34,7 @@ from tidecast.llm.common import small_frames, written
 
 CAPACITY = 1024
 END_OF_TEXT = 2
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 # Steps of the search for each number of sequences tried before the next larger one.
 FILLINGS = 8_000
 
@@ -208,6 +208,7 @@ class ByteWords(dict):
         self.letters = {}
         for sample in map(chr, [*range(0x800), *range(0x800, 0xD800, 64), *range(0xE000, 0x110000, 4096)]):
             self.letters.update(zip(sample.encode(), as_letters.pre_tokenize_str(sample)[0][0]))
+        self.blank = self.letters[ord(" ")]
         self.runs, self.border, self.pattern = re.compile(BLANK_IN_RUN), re.compile(WORD_BORDER), regex.compile(PATTERN)
 
     def __missing__(self, word: str) -> bytes:
@@ -218,8 +219,11 @@ class ByteWords(dict):
         return ids
 
     def _ids(self, text: str) -> bytes:
-        ids = [token.id for match in self.pattern.findall(text)
-               for token in self.model.tokenize(match.encode().decode("latin-1").translate(self.letters))]
+        if text.isascii() and text[:1] == " " and text[1:].isalpha():
+            ids = [token.id for token in self.model.tokenize(self.blank + text[1:])]  # one match, and letters stand for themselves
+        else:
+            ids = [token.id for match in self.pattern.findall(text)
+                   for token in self.model.tokenize(match.encode().decode("latin-1").translate(self.letters))]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:

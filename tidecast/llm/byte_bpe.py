@@ -29,7 +29,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # pattern, so the text between such blanks can be encoded on its own.
 WORD_BORDER = r" (?<=\S )(?=\S)"
 BLANK_IN_RUN = r"^ | $| \s|\s "
-CACHED = 500_000
+CACHED = 1_000_000
 # Longer pieces of text get a table of their own instead of shared prefixes.
 SHORT_PIECE = 48
 ROWS_AT_ONCE = 500

@@ -41,7 +41,7 @@ CLASSES = [*range(1, 17), 18, 20, 22, 25, 28, 32, 36, 40, 45, 51, 57, 64, 73, 85
 # or if it is so short that cutting it isn't worth while.
 SLACK = 1 / 64
 SHORT = CAPACITY // 64
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 ROWS_AT_ONCE = 500
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "

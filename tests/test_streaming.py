@@ -9,7 +9,6 @@ import pytest
 from tests.compare import assert_matches_sql
 from tidecast import jobs, jobs_sql
 from tidecast.streaming import jobs as streams
-from tidecast.streaming.tables import KeyedTable
 
 
 def _split_table(src: str, dest: str, parts: int) -> list[str]:
@@ -34,12 +33,12 @@ def test_latest_versions_survive_restarts_and_batching(spark, tmp_path):
     # First run sees half of the files, one per micro-batch; the restart sees the rest.
     for f in files[:3]:
         shutil.copy(f, source)
-    streams.stream_sales_latest(spark, str(source), out, max_files_per_trigger=1, buckets=3)
+    streams.stream_sales_latest(spark, str(source), out, max_files_per_trigger=1)
     for f in files[3:]:
         shutil.copy(f, source)
-    streams.stream_sales_latest(spark, str(source), out, max_files_per_trigger=2, buckets=3)
+    streams.stream_sales_latest(spark, str(source), out, max_files_per_trigger=2)
     # A restart with nothing new changes nothing.
-    result = streams.stream_sales_latest(spark, str(source), out, buckets=3)
+    result = streams.stream_sales_latest(spark, str(source), out)
     assert_matches_sql(result, jobs_sql.DEDUPE_SALES_SQL, data_dir, ["store_id", "product_id", "sale_date"])
 
 
@@ -52,10 +51,10 @@ def test_traffic_stream_counts_each_row_once_across_restarts(spark, tmp_path):
     out = str(tmp_path / "out")
     for f in files[:2]:
         shutil.copy(f, source)
-    streams.stream_traffic_daily(spark, str(source), out, max_files_per_trigger=1, buckets=2)
+    streams.stream_traffic_daily(spark, str(source), out, max_files_per_trigger=1)
     for f in files[2:]:
         shutil.copy(f, source)
-    result = streams.stream_traffic_daily(spark, str(source), out, max_files_per_trigger=1, buckets=2)
+    result = streams.stream_traffic_daily(spark, str(source), out, max_files_per_trigger=1)
     assert_matches_sql(result, jobs_sql.LOAD_WEB_SESSIONS_SQL, data_dir, ["store_id", "product_id", "visit_date"])
 
 
@@ -64,8 +63,8 @@ def test_incremental_merge_is_idempotent(spark, tmp_path):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     feed = read_sales_feed(spark, os.path.join(data_dir, "daily_revenue.parquet"))
     out = str(tmp_path / "merge")
-    streams.merge_sales_updates(spark, feed, out, "2022-01-01 00:00:00", buckets=2)
-    again = streams.merge_sales_updates(spark, feed, out, "2022-01-01 00:00:00", buckets=2)
+    streams.merge_sales_updates(spark, feed, out, "2022-01-01 00:00:00")
+    again = streams.merge_sales_updates(spark, feed, out, "2022-01-01 00:00:00")
     assert_matches_sql(again, jobs_sql.DEDUPE_SALES_SQL, data_dir, ["store_id", "product_id", "sale_date"])
 
 
@@ -81,25 +80,32 @@ def test_streams_read_a_table_kept_as_a_folder_or_as_one_file(spark, tmp_path):
         assert whole.exceptAll(split).isEmpty()
 
 
-@pytest.mark.parametrize("stop", ["before the switch", "after the switch"])
-def test_a_stop_around_the_switch_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, stop):
+@pytest.mark.parametrize("stop", ["before the write", "after the write"])
+def test_a_stop_around_a_write_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, stop):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     source, out = tmp_path / "source", str(tmp_path / "out")
     source.mkdir()
     _split_table(os.path.join(data_dir, "web_sessions.parquet"), str(source), 3)
-    publish, calls = KeyedTable._publish, []
+    write, calls = streams.write_batch, []
 
-    def stopping(table, commit):
-        calls.append(commit["number"])
-        if stop == "after the switch":
-            publish(table, commit)
+    def stopping(rows, path, batch_id):
+        calls.append(batch_id)
+        if stop == "after the write":
+            write(rows, path, batch_id)
         if len(calls) == 2:
             raise OSError("made-up stop in the second batch")
-        if stop == "before the switch":
-            publish(table, commit)
+        if stop == "before the write":
+            write(rows, path, batch_id)
 
-    monkeypatch.setattr(KeyedTable, "_publish", stopping)
+    monkeypatch.setattr(streams, "write_batch", stopping)
     with pytest.raises(Exception, match="made-up stop"):
         streams.stream_traffic_daily(spark, str(source), out, max_files_per_trigger=1)
     result = streams.stream_traffic_daily(spark, str(source), out, max_files_per_trigger=1)
+    assert calls == [0, 1, 1, 2]
     assert_matches_sql(result, jobs_sql.LOAD_WEB_SESSIONS_SQL, data_dir, ["store_id", "product_id", "visit_date"])
+
+
+def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
+    source = tmp_path / "source"
+    source.mkdir()
+    assert streams.stream_store_daily_revenue(spark, str(source), str(tmp_path / "out")).isEmpty()

@@ -24,7 +24,6 @@ from tidecast.sources import signals as side_io
 from tidecast.sources.sinks import cut_lineage, finished_table, write_table
 from tidecast.sources.tables import table_path
 from tidecast.streaming import jobs as streams
-from tidecast.streaming.tables import KeyedTable, replace_by_key
 
 SERIES = ["store_id", "product_id"]
 KEY_DATE = [*SERIES, "sale_date"]
@@ -671,68 +670,50 @@ def explain_champion(spark: SparkSession, data_dir: str, budget: ModelBudget = F
 MERGE_CUTOFF = "2023-07-01 00:00:00"
 
 
-# Bytes of input for each bucket that a stored table's months are cut into.
-BUCKET_BYTES = 64 << 30
-
-
-def _stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, dict]:
-    """Folder that streams a table kept as a folder of files or as one file, and options that go with it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    options = {"buckets": 1 + files.getContentSummary(path).getLength() // BUCKET_BYTES}
-    if files.getFileStatus(path).isDirectory():
-        return path.toString(), options
-    return data_dir, options | {"file_glob": path.getName()}
-
-
 def stream_sales_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest version per store, product and day, maintained from the streamed feed."""
-    folder, options = _stream_source(spark, data_dir, "daily_revenue")
-    return streams.stream_sales_latest(spark, folder, new_output_dir(spark, "stream_sales_latest"), **options)
+    feed = table_path(data_dir, "daily_revenue")
+    return streams.stream_sales_latest(spark, feed, new_output_dir(spark, "stream_sales_latest"))
 
 
 def merge_sales_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest-version table built before a cutoff, then updated with later records."""
-    _folder, options = _stream_source(spark, data_dir, "daily_revenue")
-    return streams.merge_sales_updates(spark, Inputs(spark, data_dir).feed(), new_output_dir(spark, "merge_sales_updates"),
-                                       MERGE_CUTOFF, options["buckets"])
+    return streams.merge_sales_updates(
+        spark, Inputs(spark, data_dir).feed(), new_output_dir(spark, "merge_sales_updates"), MERGE_CUTOFF)
 
 
 def refresh_feature_table(spark: SparkSession, data_dir: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:
     """The feature table stored before a cutoff, brought up to date with later sales and sessions.
 
     A late sale can change lags, gap filling and caps over its whole series, so every
-    series that the new rows name is computed again, and only those.
+    series that the new rows name is computed again, and only those.  They are kept apart
+    from the stored table and take the place of its rows on reading.
     """
     inputs, out = Inputs(spark, data_dir), new_output_dir(spark, "refresh_feature_table")
-    _folder, options = _stream_source(spark, data_dir, "daily_revenue")
     feed, sessions, cut = inputs.feed(), inputs.web_sessions(), F.lit(cutoff).cast("timestamp_ntz")
     write_table(feed_io.distinct_records(feed_io.quarantined_records(feed)), f"{out}/quarantine")
     before = inputs.feature_table(feed.where(F.col("ingested_at") < cut), sessions.where(F.col("recorded_at") < cut))
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in before.schema.fields)
-    table = KeyedTable(spark, f"{out}/features", schema, SERIES, buckets=max(8, 8 * options["buckets"]))
-    table.update(before, replace_by_key(SERIES))
+    stored = write_table(before, f"{out}/stored")
     named = cut_lineage(
         feed.where((F.col("ingested_at") >= cut) & F.col("sale_date").isNotNull()).select(*SERIES)
         .union(sessions.where(F.col("recorded_at") >= cut).select(*SERIES)).distinct())
     fresh = inputs.feature_table(feed.join(named, SERIES, "left_semi"), sessions.join(named, SERIES, "left_semi"))
-    table.update(fresh, replace_by_key(SERIES))
-    return table.read()
+    return stored.join(named, SERIES, "left_anti").unionByName(write_table(fresh, f"{out}/refreshed"))
 
 
 def stream_store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily revenue and cogs from latest versions, maintained from the stream."""
-    folder, options = _stream_source(spark, data_dir, "daily_revenue")
-    return streams.stream_store_daily_revenue(spark, folder, new_output_dir(spark, "stream_store_daily_revenue"), **options)
+    feed = table_path(data_dir, "daily_revenue")
+    return streams.stream_store_daily_revenue(spark, feed, new_output_dir(spark, "stream_store_daily_revenue"))
 
 
 def stream_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sessions and channels per series, maintained from the streamed tracker table."""
-    folder, options = _stream_source(spark, data_dir, "web_sessions")
-    return streams.stream_traffic_daily(spark, folder, new_output_dir(spark, "stream_traffic_daily"), **options)
+    sessions = table_path(data_dir, "web_sessions")
+    return streams.stream_traffic_daily(spark, sessions, new_output_dir(spark, "stream_traffic_daily"))
 
 
 def stream_inventory_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' most recent snapshot totals, maintained from the streamed snapshots."""
-    folder, options = _stream_source(spark, data_dir, "stock_snapshots")
-    return streams.stream_inventory_latest(spark, folder, new_output_dir(spark, "stream_inventory_latest"), **options)
+    snapshots = table_path(data_dir, "stock_snapshots")
+    return streams.stream_inventory_latest(spark, snapshots, new_output_dir(spark, "stream_inventory_latest"))

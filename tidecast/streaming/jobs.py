@@ -1,18 +1,16 @@
 """Streaming and incremental jobs over the sales feed and side tables.
 
-Each stream reads its table with the declared schema through the file source and
-works every micro-batch into a :class:`KeyedTable` under the run's folder.  Progress
-lives in the stream's checkpoint beside the table, and the table knows the last batch
-it holds, so a stop, a restart or a replayed batch leaves the same final table.  No
-running sums are kept in streaming state, which would grow with every key and day.
-
-* latest versions: incoming records are merged by version key (greatest
-  ``ingested_at``, then ``record_id``) - late records and restatements win
-  exactly when they are newer;
-* store daily revenue: the latest-version table is updated first, then the
-  touched (store, day) totals are recomputed from its touched months, so a
-  restatement replaces its predecessor's contribution;
-* daily traffic and latest inventory: each batch's sums are added to the stored ones.
+Each stream reads its table with the declared schema through the file source.  Every
+micro-batch is aggregated and written under the run's folder (see
+:mod:`tidecast.streaming.tables`), so a stop, a restart or a replayed batch leaves the
+same final table.  No running sums are kept in streaming state, which would grow with
+every key and day.  The jobs return the table over all batches so far:
+
+* latest versions: per key the record with the greatest version key (``ingested_at``, then
+  ``record_id``) - late records and restatements win exactly when they are newer;
+* store daily revenue: sums over the latest versions, so a restatement replaces its
+  predecessor's contribution;
+* daily traffic and latest inventory: the batches' sums, added up.
 """
 
 from __future__ import annotations
@@ -23,27 +21,25 @@ from pyspark.sql import functions as F
 from tidecast.functions.versions import version_key
 from tidecast.sources.feed import clean_values
 from tidecast.sources.tables import SALES_FEED, STOCK_SNAPSHOTS, WEB_SESSIONS
-from tidecast.streaming.tables import KeyedTable, replace_by_key
+from tidecast.streaming.tables import read_batches, write_batch
 
 SERIES = ["store_id", "product_id"]
 LATEST_SCHEMA = ("store_id bigint, product_id bigint, sale_date date, record_id bigint, revenue double, "
                  "cogs double, ingested_at timestamp_ntz")
-STORE_DAILY_SCHEMA = "store_id bigint, sale_date date, revenue double, cogs double, products bigint"
 TRAFFIC_SCHEMA = ("store_id bigint, product_id bigint, visit_date date, sessions bigint, "
                   "channel_names array<string>")
 INVENTORY_SCHEMA = ("store_id bigint, product_id bigint, latest_snapshot date, total_stock_on_hand bigint, "
                     "total_stockouts bigint")
 
 
-def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """The Parquet files of ``folder`` (optionally matching ``file_glob``) as a stream."""
+def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet file, or the files of the folder, at ``path`` as a stream."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # A stream takes a single file only from a path with a pattern; this one matches just ``path``.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -60,104 +56,60 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
         *[F.max_by(c, "_v").alias(c) for c in ("record_id", "revenue", "cogs", "ingested_at")])
 
 
-def merge_newer(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge rule of the latest-version table: per key the newest version wins,
-    whichever side it comes from."""
-    return latest_per_key(stored.unionByName(incoming))
+def write_versions(records: DataFrame, out_dir: str, batch_id: int) -> None:
+    """The batch's latest version per key, and apart from them its records without a sale date."""
+    dated = F.col("sale_date").isNotNull()
+    write_batch(clean_values(records.where(~dated)), f"{out_dir}/quarantine", batch_id)
+    write_batch(latest_per_key(clean_values(records.where(dated))), f"{out_dir}/latest", batch_id)
 
 
-def latest_table(spark: SparkSession, path: str, buckets: int) -> KeyedTable:
-    return KeyedTable(spark, path, LATEST_SCHEMA, SERIES, "sale_date", buckets)
+def latest_versions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per key the newest version of all batches."""
+    return latest_per_key(read_batches(spark, f"{out_dir}/latest", LATEST_SCHEMA))
 
 
-def usable_versions(records: DataFrame) -> DataFrame:
-    """The latest version per key among the records of one batch that have a date."""
-    return latest_per_key(clean_values(records.where(F.col("sale_date").isNotNull())))
-
-
-def quarantine_batch(records: DataFrame, path: str, batch_id: int) -> None:
-    """Records without a sale date, written per batch (a replay overwrites its own batch)."""
-    bad = clean_values(records.where(F.col("sale_date").isNull()))
-    bad.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-
-def stream_sales_latest(spark: SparkSession, feed_folder: str, out_dir: str, *, file_glob: str | None = None,
-                        max_files_per_trigger: int | None = None, buckets: int = 1) -> DataFrame:
+def stream_sales_latest(spark: SparkSession, feed: str, out_dir: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the latest version of each store, product and day of a streamed feed."""
-    latest = latest_table(spark, f"{out_dir}/latest", buckets)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        quarantine_batch(batch, f"{out_dir}/quarantine", batch_id)
-        latest.update(usable_versions(batch), merge_newer, batch_id)
-
-    run_to_end(read_stream(spark, feed_folder, SALES_FEED, file_glob, max_files_per_trigger),
-               handle, f"{out_dir}/_checkpoint")
-    return latest.read()
+    run_to_end(read_stream(spark, feed, SALES_FEED, max_files_per_trigger),
+               lambda batch, batch_id: write_versions(batch, out_dir, batch_id), f"{out_dir}/_checkpoint")
+    return latest_versions(spark, out_dir)
 
 
-def merge_sales_updates(spark: SparkSession, feed: DataFrame, out_dir: str, cutoff: str,
-                        buckets: int = 1) -> DataFrame:
+def merge_sales_updates(spark: SparkSession, feed: DataFrame, out_dir: str, cutoff: str) -> DataFrame:
     """Build the latest-version table from records loaded before ``cutoff``,
     then merge the later records into it as one update batch."""
-    latest = latest_table(spark, f"{out_dir}/latest", buckets)
-    before = F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz")
-    clean_values(feed.where(F.col("sale_date").isNull())).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    latest.update(usable_versions(feed.where(before)), merge_newer)
-    latest.update(usable_versions(feed.where(~before)), merge_newer)
-    return latest.read()
+    before = F.coalesce(F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(True))
+    write_versions(feed.where(before), out_dir, 0)
+    write_versions(feed.where(~before), out_dir, 1)
+    return latest_versions(spark, out_dir)
 
 
 # Store daily revenue -------------------------------------------------------------
 
-def stream_store_daily_revenue(spark: SparkSession, feed_folder: str, out_dir: str, *,
-                               file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                               buckets: int = 1) -> DataFrame:
+def stream_store_daily_revenue(spark: SparkSession, feed: str, out_dir: str,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Per store and day, revenue and cogs summed over the latest versions of its products."""
-    latest = latest_table(spark, f"{out_dir}/latest", buckets)
-    totals = KeyedTable(spark, f"{out_dir}/store_daily", STORE_DAILY_SCHEMA, ["store_id"], "sale_date")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        quarantine_batch(batch, f"{out_dir}/quarantine", batch_id)
-        latest.update(usable_versions(batch), merge_newer, batch_id)
-        # Taken from the batch itself, so that a replay still finds what to total.
-        touched = batch.where(F.col("sale_date").isNotNull()).select("store_id", "sale_date").distinct()
-        months = [r[0] for r in touched.select(F.date_format("sale_date", "yyyy-MM")).distinct().collect()]
-        fresh = latest.read(months).join(touched, ["store_id", "sale_date"], "left_semi").groupBy(
-            "store_id", "sale_date").agg(
-                F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"),
-                F.count(F.lit(1)).alias("products"))
-        totals.update(fresh, replace_by_key(["store_id", "sale_date"]), batch_id)
-
-    run_to_end(read_stream(spark, feed_folder, SALES_FEED, file_glob, max_files_per_trigger),
-               handle, f"{out_dir}/_checkpoint")
-    return totals.read()
+    return stream_sales_latest(spark, feed, out_dir, max_files_per_trigger).groupBy("store_id", "sale_date").agg(
+        F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"), F.count(F.lit(1)).alias("products"))
 
 
 # Daily traffic -------------------------------------------------------------------
 
-def add_traffic(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge rule: sessions add up (NULL while all are), channel names are pooled."""
-    return stored.unionByName(incoming).groupBy(*SERIES, "visit_date").agg(
-        F.sum("sessions").alias("sessions"),
-        F.array_distinct(F.flatten(F.collect_list("channel_names"))).alias("channel_names"))
-
-
-def stream_traffic_daily(spark: SparkSession, sessions_folder: str, out_dir: str, *,
-                         file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                         buckets: int = 1) -> DataFrame:
-    """Daily sessions and distinct channels per series; late reports included."""
-    daily = KeyedTable(spark, f"{out_dir}/traffic_daily", TRAFFIC_SCHEMA, SERIES, "visit_date", buckets)
+def stream_traffic_daily(spark: SparkSession, sessions: str, out_dir: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Daily sessions (NULL while all are) and distinct channels per series; late reports included."""
+    path, keys = f"{out_dir}/traffic_daily", [*SERIES, "visit_date"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy(*SERIES, "visit_date").agg(
+        write_batch(batch.groupBy(*keys).agg(
             F.sum("sessions").alias("sessions"),
-            F.collect_set(F.lower(F.trim("channel"))).alias("channel_names"))
-        daily.update(sums, add_traffic, batch_id)
+            F.collect_set(F.lower(F.trim("channel"))).alias("channel_names")), path, batch_id)
 
-    run_to_end(read_stream(spark, sessions_folder, WEB_SESSIONS, file_glob, max_files_per_trigger),
-               handle, f"{out_dir}/_checkpoint")
-    return daily.read().select(*SERIES, "visit_date", "sessions",
-                               F.size("channel_names").cast("long").alias("channels"))
+    run_to_end(read_stream(spark, sessions, WEB_SESSIONS, max_files_per_trigger), handle, f"{out_dir}/_checkpoint")
+    return read_batches(spark, path, TRAFFIC_SCHEMA).groupBy(*keys).agg(
+        F.sum("sessions").alias("sessions"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("channel_names")))).cast("long").alias("channels"))
 
 
 # Latest inventory ------------------------------------------------------------------
@@ -166,21 +118,19 @@ def newest_totals(rows: DataFrame) -> DataFrame:
     """Per series, its latest snapshot date and the totals summed over the rows of that date."""
     totals = ["total_stock_on_hand", "total_stockouts"]
     return rows.groupBy(*SERIES, "latest_snapshot").agg(*[F.sum(t).alias(t) for t in totals]).groupBy(*SERIES).agg(
-        *[F.max_by(t, "latest_snapshot").alias(t) for t in totals], F.max("latest_snapshot").alias("latest_snapshot"))
+        F.max("latest_snapshot").alias("latest_snapshot"), *[F.max_by(t, "latest_snapshot").alias(t) for t in totals])
 
 
-def stream_inventory_latest(spark: SparkSession, snapshots_folder: str, out_dir: str, *,
-                            file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                            buckets: int = 1) -> DataFrame:
+def stream_inventory_latest(spark: SparkSession, snapshots: str, out_dir: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Each series' most recent snapshot date with its stock and stockout totals."""
-    newest = KeyedTable(spark, f"{out_dir}/inventory_latest", INVENTORY_SCHEMA, SERIES, buckets=buckets)
+    path = f"{out_dir}/inventory_latest"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counted = batch.select(*SERIES, F.col("snapshot_date").alias("latest_snapshot"),
                                F.coalesce("stock_on_hand", F.lit(0)).cast("long").alias("total_stock_on_hand"),
                                F.coalesce("stockout_flag", F.lit(0)).cast("long").alias("total_stockouts"))
-        newest.update(newest_totals(counted), lambda stored, rows: newest_totals(stored.unionByName(rows)), batch_id)
+        write_batch(newest_totals(counted), path, batch_id)
 
-    run_to_end(read_stream(spark, snapshots_folder, STOCK_SNAPSHOTS, file_glob, max_files_per_trigger),
-               handle, f"{out_dir}/_checkpoint")
-    return newest.read()
+    run_to_end(read_stream(spark, snapshots, STOCK_SNAPSHOTS, max_files_per_trigger), handle, f"{out_dir}/_checkpoint")
+    return newest_totals(read_batches(spark, path, INVENTORY_SCHEMA))

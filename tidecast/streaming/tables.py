@@ -1,104 +1,25 @@
-"""Parquet tables that are updated by key, safe against stops at any point.
+"""Tables that grow by micro-batches.
 
-A table is cut into parts: a hash bucket of its keys, within each month where it
-has a date.  An update rewrites only the parts that its rows fall in.  New parts are
-written beside the old ones, and a small commit file then names the folder of every
-part.  Readers follow the newest commit file, so they see an update whole or not at
-all, and a stop before the commit leaves the table as it was.
-
-A commit also records the last micro-batch it holds.  A batch that is replayed after
-its commit is skipped, so updates that add to stored sums count once.  Replaced parts
-stay on disk, where a reader may still use them.
+Each batch writes its aggregated rows to a folder named by the batch's number.  A batch
+that runs again overwrites its own folder, so it counts once, and a stop leaves all
+earlier batches as they were.  Readers aggregate over the batches once more.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Callable, Iterable, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-PART = "_part"
-
-
-class KeyedTable:
-    """The table at ``path`` with the columns of ``schema`` (a DDL string).
-
-    ``buckets`` counts when the table is first written and then stays: with a date
-    column, parts grow with the number of keys, not with time.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str],
-                 month_of: str | None = None, buckets: int = 1):
-        self.spark, self.path, self.keys, self.month_of, self.buckets = spark, path, list(keys), month_of, buckets
-        self.empty = spark.createDataFrame([], schema)
-        folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/commits")
-        self._folder, self._files = folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def _commit(self) -> dict:
-        """The newest commit: its number, the folder of each part, the buckets and the last batch."""
-        found = self._files.listStatus(self._folder) if self._files.exists(self._folder) else []
-        names = sorted(n for n in (f.getPath().getName() for f in found) if n.endswith(".json"))
-        if not names:
-            return {"number": 0, "parts": {}, "buckets": self.buckets, "batch": -1}
-        return json.loads(self.spark.read.text(f"{self._folder.toString()}/{names[-1]}", wholetext=True).first()[0])
-
-    def _publish(self, commit: dict) -> None:
-        """Make ``commit`` the newest one; the rename is the moment at which readers see it."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path
-        draft, final = path(self._folder, f"_{uuid.uuid4().hex}"), path(self._folder, f"{commit['number']:09d}.json")
-        out = self._files.create(draft, False)
-        out.write(bytearray(json.dumps(commit).encode()))
-        out.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise RuntimeError(f"{self.path} was updated by another run at the same time")
-
-    def _part(self, buckets: int) -> Column:
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("string")
-        return F.concat_ws("-", F.date_format(self.month_of, "yyyy-MM"), bucket) if self.month_of else bucket
-
-    def _rows(self, commit: dict, parts: Iterable[str]) -> DataFrame:
-        folders = [f"{self.path}/data/{commit['parts'][p]}/{PART}={p}" for p in parts if p in commit["parts"]]
-        return self.spark.read.schema(self.empty.schema).parquet(*folders) if folders else self.empty
-
-    def read(self, months: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, or only those of some months (``yyyy-MM``)."""
-        commit = self._commit()
-        wanted = None if months is None else set(months)
-        return self._rows(commit, [p for p in commit["parts"] if wanted is None or p[:7] in wanted])
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
-    def update(self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame],
-               batch_id: int | None = None) -> None:
-        """Work ``rows`` into the table.
 
-        ``merge(stored, rows)`` returns all rows that the touched parts then hold; where
-        nothing is stored yet, ``rows`` are taken as they are.  The names of the touched
-        parts come to the driver; they are bounded by the table's parts.
-        """
-        commit = self._commit()
-        if batch_id is not None and batch_id <= commit["batch"]:
-            return
-        columns, part = self.empty.columns, self._part(commit["buckets"])
-        incoming = rows.select(*columns).checkpoint(eager=True)
-        touched = [r[0] for r in incoming.select(part.alias(PART)).distinct().collect()]
-        if not touched:
-            return
-        stored = any(p in commit["parts"] for p in touched)
-        merged = merge(self._rows(commit, touched), incoming) if stored else incoming
-        version = uuid.uuid4().hex
-        merged.select(*columns, part.alias(PART)).repartition(PART).write.partitionBy(PART).parquet(
-            f"{self.path}/data/{version}")
-        self._publish({
-            "number": commit["number"] + 1, "buckets": commit["buckets"],
-            "parts": commit["parts"] | dict.fromkeys(touched, version),
-            "batch": commit["batch"] if batch_id is None else batch_id,
-        })
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def replace_by_key(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge rule: incoming rows replace all stored rows with their keys."""
-    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return stored.join(incoming.select(*keys), list(keys), "left_anti").unionByName(incoming)
-    return merge
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all batches, with the columns of ``schema``; none if no batch has run yet."""
+    try:
+        return spark.read.schema(schema).parquet(path).drop("batch")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -4,7 +4,8 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from tidecast import jobs
+from tests.frames import feed
+from tidecast import jobs, session
 from tidecast.sources.signals import read_web_sessions
 from tidecast.sources.tables import MissingColumnsError
 
@@ -71,3 +72,14 @@ def test_feed_reads_from_csv_and_report_writes_in_order(spark, tmp_path):
             lines += [ln for ln in fh.read().splitlines()[1:] if ln]
     days = [ln.split(",")[0] for ln in lines]
     assert days == sorted(days) and len(lines) == report.count()
+
+
+def test_larger_feeds_are_dealt_over_more_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_IN_A_PARTITION", 10)
+    started = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    for rows, partitions in ((35, 4), (600, 60)):
+        folder = f"{tmp_path}/{rows}"
+        feed(spark, [(i, i, 1, 1, 1.0, 1.0) for i in range(rows)]).write.parquet(f"{folder}/daily_revenue.parquet")
+        jobs.Inputs(spark, folder).feed()
+        assert spark.conf.get(started) == str(partitions)
+    spark.conf.unset(started)

@@ -18,7 +18,7 @@ from tidecast.operators import evaluate, explain, matrix, profile, repair, signa
 from tidecast.operators.boosting import FALLBACK, FAMILIES, FULL_BUDGET, ModelBudget
 from tidecast.operators.timeline import append_horizon as _append_horizon
 from tidecast.plans import features, history, modelling
-from tidecast.session import apply_recommended_conf, new_output_dir
+from tidecast.session import apply_recommended_conf, new_output_dir, spread_shuffles
 from tidecast.sources import feed as feed_io
 from tidecast.sources import signals as side_io
 from tidecast.sources.sinks import cut_lineage, finished_table, write_table
@@ -46,7 +46,9 @@ class Inputs:
         return table_path(self.data_dir, name)
 
     def feed(self) -> DataFrame:
-        return feed_io.read_sales_feed(self.spark, self.path("daily_revenue"))
+        feed = feed_io.read_sales_feed(self.spark, self.path("daily_revenue"))
+        spread_shuffles(self.spark, feed.count())
+        return feed
 
     def calendar(self) -> DataFrame:
         return side_io.read_forecast_days(self.spark, self.path("forecast_days"))

@@ -83,3 +83,15 @@ def test_larger_feeds_are_dealt_over_more_partitions(spark, tmp_path, monkeypatc
         jobs.Inputs(spark, folder).feed()
         assert spark.conf.get(started) == str(partitions)
     spark.conf.unset(started)
+
+
+def test_refresh_does_not_shuffle_the_stored_table(spark, sf001, capsys):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        jobs.refresh_feature_table(spark, sf001).explain()
+    finally:
+        spark.conf.set(limit, before)
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "hashpartitioning" not in plan

@@ -313,3 +313,9 @@ def test_copyright_notices_do_not_hide_a_licence(spark):
     assert licenses_of(spark, [" ".join(t.split()) for t in every.values()]) == list(every)
     for width in (40, 66, 90):
         assert licenses_of(spark, [textwrap.fill(t, width) for t in known.values()]) == list(known)
+
+
+def test_toxicity_scoring_remembers_a_bounded_number_of_words():
+    hashes = toxicity.WordHashes()
+    found = toxicity.features(" ".join(f"w{i}" for i in range(150_000)), hashes)
+    assert len(found) == 3 * 150_000 - 3 and len(hashes) <= 100_000

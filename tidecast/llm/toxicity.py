@@ -30,7 +30,7 @@ PASSES = 4
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 8.0, 0.0
 REJECT_SCORE = 0.7
 WORD = re.compile(r"\w+")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 PAIR, SKIP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
